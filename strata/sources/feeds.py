@@ -79,13 +79,16 @@ def read_feed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Streaming scan of a feed folder; new files are picked up in modification order.
 
-    The schema is declared (file streams never infer), and validated like a batch feed.
+    The schema is declared (file streams never infer), and validated like a batch feed. ``file_pattern``
+    limits the scan to matching file names, for a feed stored as one file among other tables.
     """
     validate_feed(spark.createDataFrame([], schema), keys)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(path)
