@@ -71,12 +71,11 @@ def history_rows(changes: DataFrame) -> DataFrame:
     return drop_preimages(changes)
 
 
-def build_versions(changes: DataFrame, keys: Sequence[str], deletes: Column,
-                   version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
-                   except_columns: Sequence[str] = FEED_CONTROL_COLUMNS,
-                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Versions without surrogate keys: payload columns of each opening change plus ``__START_AT``,
-    ``__END_AT`` and ``__START_VERSION``. ``deletes`` tells which changes close without opening."""
+def change_sequence(changes: DataFrame, keys: Sequence[str], deletes: Column,
+                    version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
+                    block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every change row of a history (pre-images and copies removed) with ``__deleting`` and ``__END_AT``, the
+    commit time of the key's next change in version order."""
     keys = list(keys)
     rows = history_rows(changes).withColumn(_DEL, F.coalesce(deletes, F.lit(False)))
     # Within one version a deleting change comes before an opening one (an insert beats a delete).
@@ -85,7 +84,16 @@ def build_versions(changes: DataFrame, keys: Sequence[str], deletes: Column,
     # change type breaking the rare tie between an insert and a post-image.
     one = Window.partitionBy(*keys, version, _TB).orderBy(F.col(CHANGE_TYPE).desc())
     rows = rows.withColumn("__copy", F.row_number().over(one)).where(F.col("__copy") == 1).drop("__copy")
-    rows = with_next(rows, keys, version, _TB, time, END_AT, block_size)
+    return with_next(rows, keys, version, _TB, time, END_AT, block_size)
+
+
+def build_versions(changes: DataFrame, keys: Sequence[str], deletes: Column,
+                   version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
+                   except_columns: Sequence[str] = FEED_CONTROL_COLUMNS,
+                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Versions without surrogate keys: payload columns of each opening change plus ``__START_AT``,
+    ``__END_AT`` and ``__START_VERSION``. ``deletes`` tells which changes close without opening."""
+    rows = change_sequence(changes, keys, deletes, version, time, block_size)
     opened = rows.where(~F.col(_DEL))
     payload = [c for c in changes.columns if c not in set(except_columns) and c not in (version, time)]
     return opened.select(*payload, F.col(time).alias(START_AT), F.col(END_AT),
