@@ -85,7 +85,8 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in FEED_TABLES:
         commits = read_table(spark, root, name).select("source_schema", COMMIT_VERSION, COMMIT_TIMESTAMP).distinct()
-        w = Window.partitionBy("source_schema").orderBy(COMMIT_VERSION).rowsBetween(Window.unboundedPreceding, -1)
+        # Strictly lower versions: a range frame, so two timestamps recorded for one version never see each other.
+        w = Window.partitionBy("source_schema").orderBy(COMMIT_VERSION).rangeBetween(Window.unboundedPreceding, -1)
         prior = commits.withColumn("prior_max_timestamp", F.max(COMMIT_TIMESTAMP).over(w))
         parts.append(prior.where(F.col(COMMIT_TIMESTAMP) < F.col("prior_max_timestamp"))
                      .select(F.lit(name).alias("feed"), "source_schema", COMMIT_VERSION, COMMIT_TIMESTAMP,
@@ -96,7 +97,7 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
 LATE_CHANGE_REPORT_SQL = " UNION ALL ".join(f"""
 SELECT '{t}' AS feed, source_schema, _commit_version, _commit_timestamp, prior_max_timestamp FROM (
   SELECT *, max(_commit_timestamp) OVER (PARTITION BY source_schema ORDER BY _commit_version
-                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_timestamp
+                                         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_timestamp
   FROM (SELECT DISTINCT source_schema, _commit_version, _commit_timestamp FROM {t}))
 WHERE _commit_timestamp < prior_max_timestamp""" for t in FEED_TABLES)
 
