@@ -117,10 +117,15 @@ def plan_merge(target: DataFrame, source: DataFrame, on: Sequence[str],
     guard_dups = check_duplicates and bool(matched)
     if guard_dups:
         src = src.withColumn(_SRC_ROWS, F.count(F.lit(1)).over(Window.partitionBy(*on)))
-    t = target.select(*on, F.struct(*tcols).alias("t"))
-    s = src.select(*on, F.struct(*scols).alias("s"), *([_SRC_ROWS] if guard_dups else []))
+    # Match columns travel under private names so that a table column called "t" or "s" never collides
+    # with the two row structs.
+    key_names = [f"__merge_key{i}" for i in range(len(on))]
+    t = target.select(*[F.col(k).alias(n) for k, n in zip(on, key_names)], F.struct(*tcols).alias("t"))
+    s = src.select(*[F.col(k).alias(n) for k, n in zip(on, key_names)], F.struct(*scols).alias("s"),
+                   *([_SRC_ROWS] if guard_dups else []))
     how = "full_outer" if not_matched else "left_outer"
-    joined = t.join(s, on, how)
+    joined = t.join(s, key_names, how)
+    key_of = dict(zip(on, key_names))
 
     is_t, is_s = F.col("t").isNotNull(), F.col("s").isNotNull()
     cases: list[tuple[Column, str]] = []
@@ -160,7 +165,7 @@ def plan_merge(target: DataFrame, source: DataFrame, on: Sequence[str],
 
     old_values, new_values = {}, {}
     for c in columns:
-        old = F.col(c) if c in on else (F.col(f"t.{c}") if c in tcols else F.lit(None))
+        old = F.col(key_of[c]) if c in on else (F.col(f"t.{c}") if c in tcols else F.lit(None))
         old_values[c] = typed(c, old)
         value = old
         for code in update_codes + insert_codes:
@@ -168,7 +173,7 @@ def plan_merge(target: DataFrame, source: DataFrame, on: Sequence[str],
             if spec is not None and c in spec:
                 e = _expr(spec[c])
             elif c in on:
-                e = F.col(c)
+                e = F.col(key_of[c])
             elif c in scols:
                 e = F.col(f"s.{c}")
             elif code in insert_codes:
