@@ -75,7 +75,9 @@ def apply_changes(target: DataFrame | None, feed: DataFrame, keys: Sequence[str]
     """
     source = prepare_changes(feed, keys, flag, keep_flag, stamp, stamp_column)
     if target is None:
-        target = empty_target(source)
+        # First load: merging into an empty table inserts exactly the non-deleting changes, one per key, so
+        # no join is planned and the result keeps the hash partitioning on the key for the next merge.
+        return source.where(~F.col(_DELETING)).drop(_DELETING)
     return plan_apply(target, source, keys, guard_column).result()
 
 
