@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.flags import (
     CHANGE_TYPE,
@@ -29,6 +30,7 @@ from strata.functions.flags import (
 from strata.sources.feeds import drop_preimages
 
 _RANK = "__rank"
+_ORDERABLE = (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -47,6 +49,10 @@ def change_order(df: DataFrame, version: str = COMMIT_VERSION) -> list[Column]:
              F.col(CHANGE_TYPE).desc()]
     if SYNCED in df.columns:
         order.append(F.col(SYNCED).desc())
+    # Feeds without a copies guarantee may hold different rows for one key, version and change type; the
+    # remaining columns settle such ties the same way on every run.
+    order += [F.col(f.name).desc() for f in df.schema.fields
+              if f.name not in (version, CHANGE_TYPE, SYNCED) and isinstance(f.dataType, _ORDERABLE)]
     return order
 
 

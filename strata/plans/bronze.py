@@ -331,3 +331,75 @@ SELECT lower(trim(p.segment)) AS segment, upper(trim(i.currency)) AS currency, c
 FROM inv i JOIN party p ON p.source_schema = i.source_schema AND p.party_id = i.party_id
 GROUP BY ALL
 """
+
+
+_APRIL_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+_BEFORE_APRIL_REPLICA_SQL = LIVE_INVOICE_REPLICA_SQL.replace(
+    "FROM invoice_changes WHERE", f"FROM invoice_changes WHERE _commit_timestamp < {_APRIL_SQL} AND")
+_FROM_APRIL_LATEST_SQL = f"""
+SELECT *, {INVOICE_DELETES_SQL} AS deleting FROM (
+  SELECT * FROM invoice_changes
+  WHERE _commit_timestamp >= {_APRIL_SQL} AND _change_type IN ('insert', 'update_postimage', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY source_schema, invoice_id
+                             ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC) = 1)
+"""
+_T = ", ".join(f"t.{c}" for c in INVOICE_COLUMNS)
+_S = ", ".join(f"s.{c}" for c in INVOICE_COLUMNS)
+
+# Batch from April applied to the replica of earlier commits: keys the batch touches take its latest change
+# (or go, if it deletes); the rest keep their rows and codes.
+APPLY_CHANGES_SQL = f"""
+WITH t AS ({_BEFORE_APRIL_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
+SELECT {_T}, t._operation FROM t ANTI JOIN s USING (source_schema, invoice_id)
+UNION ALL
+SELECT {_S}, CASE s._change_type WHEN 'insert' THEN 'I' ELSE 'U' END FROM s WHERE NOT s.deleting
+"""
+# The change rows of that merge: inserts, overwrite image pairs and deletes.
+MERGE_CHANGE_FEED_SQL = f"""
+WITH t AS ({_BEFORE_APRIL_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
+SELECT {_S}, 'insert' AS _change_type FROM s ANTI JOIN t USING (source_schema, invoice_id) WHERE NOT s.deleting
+UNION ALL
+SELECT {_T}, 'update_preimage' FROM t JOIN s USING (source_schema, invoice_id) WHERE NOT s.deleting
+UNION ALL
+SELECT {_S}, 'update_postimage' FROM t JOIN s USING (source_schema, invoice_id) WHERE NOT s.deleting
+UNION ALL
+SELECT {_T}, 'delete' FROM t JOIN s USING (source_schema, invoice_id) WHERE s.deleting
+"""
+# The raw invoice table laid out key first with its lineage tag.
+KEY_FIRST_LAYOUT_SQL = """
+SELECT 'raw.' || source_schema AS _source, invoice_id, party_id, status, currency, amount, issued_at, due_date,
+       notes, updated_at
+FROM invoice_raw
+"""
+
+# Statements for jobs that also stamp their rows with the run clock; compare them without the stamp.
+REPLICATE_TABLE_SQL = LIVE_INVOICE_REPLICA_SQL
+PURGE_ORPHANS_SQL = f"""
+SELECT * FROM ({LIVE_INVOICE_REPLICA_SQL}) r
+WHERE EXISTS (SELECT 1 FROM invoice_raw w WHERE w.source_schema = r.source_schema AND w.invoice_id = r.invoice_id)
+"""
+PURGE_TENANT_ORPHANS_SQL = f"""
+SELECT * FROM ({LIVE_INVOICE_REPLICA_SQL}) r
+WHERE r.source_schema <> 'erp_t002'
+   OR EXISTS (SELECT 1 FROM invoice_raw w WHERE w.source_schema = r.source_schema AND w.invoice_id = r.invoice_id)
+"""
+ADOPT_SOURCE_WITHOUT_FEED_SQL = """
+SELECT DISTINCT source_schema, invoice_id, party_id, status, currency, amount, issued_at, due_date, notes, updated_at,
+       'I' AS _operation
+FROM invoice_raw WHERE coalesce(_fivetran_deleted = 0, true)
+"""
+RESYNC_AFTER_RELOAD_SQL = f"""
+SELECT * FROM ({LIVE_INVOICE_REPLICA_SQL}) r
+WHERE r.source_schema NOT IN (SELECT source_schema FROM invoice_raw)
+UNION ALL
+{ADOPT_SOURCE_WITHOUT_FEED_SQL}
+"""
+REPLICATE_COMPOSITE_KEY_SQL = """
+SELECT source_schema, invoice_id, line_no, sku, description, qty, unit_price, discount_pct,
+       CASE _change_type WHEN 'insert' THEN 'I' ELSE 'U' END AS _operation
+FROM line_changes
+WHERE line_no IS NOT NULL AND _change_type IN ('insert', 'update_postimage', 'delete')
+QUALIFY row_number() OVER (PARTITION BY source_schema, invoice_id, line_no
+                           ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC, _fivetran_synced DESC NULLS LAST, invoice_id DESC NULLS LAST, line_no DESC NULLS LAST, sku DESC NULLS LAST, description DESC NULLS LAST, qty DESC NULLS LAST, unit_price DESC NULLS LAST, discount_pct DESC NULLS LAST, _fivetran_deleted DESC NULLS LAST, _commit_timestamp DESC NULLS LAST) = 1
+    AND NOT (_change_type = 'delete' OR coalesce(_fivetran_deleted, false))
+"""

@@ -179,7 +179,7 @@ _LINE_LATEST = """
   SELECT *, (_change_type = 'delete' OR coalesce(_fivetran_deleted, false)) AS deleting FROM line_changes
   WHERE line_no IS NOT NULL AND {cut} AND _change_type IN ('insert', 'update_postimage', 'delete')
   QUALIFY row_number() OVER (PARTITION BY source_schema, invoice_id, line_no
-                             ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC) = 1
+                             ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC, _fivetran_synced DESC NULLS LAST, invoice_id DESC NULLS LAST, line_no DESC NULLS LAST, sku DESC NULLS LAST, description DESC NULLS LAST, qty DESC NULLS LAST, unit_price DESC NULLS LAST, discount_pct DESC NULLS LAST, _fivetran_deleted DESC NULLS LAST, _commit_timestamp DESC NULLS LAST) = 1
 """
 _MARCH = "TIMESTAMPTZ '2026-03-01 00:00:00+00'"
 # Line replica of commits before March without discount_pct, then the later changes applied.

@@ -190,3 +190,95 @@ def filtered_silver_stream(spark: SparkSession, root: str) -> DataFrame:
     """The silver invoice stream with a row filter applied before deduplication."""
     return _run_invoice_silver(spark, root, invoice_silver_spec(stream_filter=NOT_DRAFT), "filtered_silver_stream")
 
+
+
+# The line stage: per line key the latest change, with the silver operation.
+LINE_STAGE_SQL = """
+SELECT source_schema, invoice_id, line_no, sku, description, qty, unit_price, discount_pct,
+       CASE WHEN _change_type = 'delete' OR coalesce(_fivetran_deleted, false) THEN 'delete' ELSE _change_type END
+         AS _operation,
+       _commit_version
+FROM line_changes
+WHERE line_no IS NOT NULL AND source_schema IS NOT NULL AND invoice_id IS NOT NULL
+  AND _change_type IN ('insert', 'update_postimage', 'delete')
+QUALIFY row_number() OVER (PARTITION BY source_schema, invoice_id, line_no
+                           ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC, _fivetran_synced DESC NULLS LAST, invoice_id DESC NULLS LAST, line_no DESC NULLS LAST, sku DESC NULLS LAST, description DESC NULLS LAST, qty DESC NULLS LAST, unit_price DESC NULLS LAST, discount_pct DESC NULLS LAST, _fivetran_deleted DESC NULLS LAST, _commit_timestamp DESC NULLS LAST) = 1
+"""
+_LINE_COLS = "source_schema, invoice_id, line_no, sku, description, qty, unit_price, discount_pct"
+_L_COLS = ", ".join(f"l.{c.strip()}" for c in _LINE_COLS.split(","))
+
+
+def _with_live_invoices(body: str) -> str:
+    from strata.plans.bronze import LIVE_INVOICE_REPLICA_SQL
+
+    return f"""
+WITH stage AS ({LINE_STAGE_SQL}), inv AS ({LIVE_INVOICE_REPLICA_SQL}),
+seen AS (SELECT DISTINCT source_schema, invoice_id FROM invoice_changes),
+flagged AS (
+  SELECT l.*, CASE WHEN i.invoice_id IS NOT NULL THEN true WHEN s.invoice_id IS NOT NULL THEN false END AS flag,
+         i.party_id AS party_id_, i.status AS invoice_status
+  FROM stage l
+  LEFT JOIN inv i ON i.source_schema = l.source_schema AND i.invoice_id = l.invoice_id
+  LEFT JOIN seen s ON s.source_schema = l.source_schema AND s.invoice_id = l.invoice_id)
+{body}
+"""
+
+
+POSTIMAGE_STAGE_SQL = f"SELECT {_LINE_COLS}, _operation, _commit_version FROM ({LINE_STAGE_SQL})"
+ENRICH_WITH_RETRY_SQL = _with_live_invoices(f"""
+SELECT {_L_COLS}, l.party_id_ AS party_id, l.invoice_status FROM flagged l
+WHERE l.flag IS TRUE AND l._operation <> 'delete'
+""")
+STAGE_PENDING_SQL = _with_live_invoices(f"""
+SELECT {_L_COLS}, l._operation FROM flagged l WHERE l.flag IS NOT TRUE AND l._operation <> 'delete'
+""")
+DRAIN_STAGE_SQL = _with_live_invoices(f"""
+SELECT {_L_COLS}, l._operation, l.flag FROM flagged l
+WHERE NOT coalesce(l.flag OR (NOT l.flag AND l._operation = 'delete'), false)
+""")
+STAGE_PENDING_OPS_SQL = _with_live_invoices("""
+SELECT DISTINCT source_schema, invoice_id, line_no, _operation FROM flagged
+WHERE flag OR (NOT flag AND _operation = 'delete')
+""")
+ENRICH_AND_DRAIN_SQL = _with_live_invoices(f"""
+SELECT {_L_COLS}, l._operation FROM flagged l WHERE l.flag IS NOT TRUE
+""")
+DEPENDENT_CASCADE_SQL = f"""
+WITH stage AS ({LINE_STAGE_SQL})
+SELECT {_LINE_COLS}, _operation FROM stage l
+WHERE NOT EXISTS (SELECT 1 FROM invoice_changes c
+                  WHERE c.source_schema = l.source_schema AND c.invoice_id = l.invoice_id
+                    AND c._commit_timestamp >= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+                    AND c._change_type IN ('insert', 'update_postimage', 'delete'))
+"""
+
+
+def _silver_sql(row_filter: str) -> str:
+    return f"""
+SELECT source_schema, invoice_id, party_id, lower(trim(status)) AS status, upper(trim(currency)) AS currency, amount,
+       due_date, _commit_version
+FROM invoice_changes
+WHERE _change_type IN ('insert', 'update_postimage', 'delete') AND {row_filter}
+QUALIFY row_number() OVER (PARTITION BY source_schema, invoice_id
+                           ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC) = 1
+    AND NOT (_change_type = 'delete' OR coalesce(_fivetran_deleted <> 0, false))
+"""
+
+
+SILVER_STREAM_SQL = _silver_sql("true")
+FILTERED_SILVER_STREAM_SQL = _silver_sql("status IS NOT NULL AND status <> 'draft'")
+
+
+def _enrich_batch_sql() -> str:
+    from strata.plans.bronze import LIVE_INVOICE_REPLICA_SQL
+    from strata.plans.merges import party_replica_sql
+
+    cols = ", ".join(f"i.{c}" for c in INVOICE_COLUMNS)
+    return f"""
+WITH i AS ({LIVE_INVOICE_REPLICA_SQL}), p AS ({party_replica_sql()})
+SELECT {cols}, p.party_name, p.segment
+FROM i LEFT JOIN p ON p.source_schema = i.source_schema AND p.party_id = i.party_id
+"""
+
+
+ENRICH_BATCH_SQL = _enrich_batch_sql()

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import assert_same
-from strata.plans import audit, bronze, catalog, gold, merges, monitor, tenants
+from strata.plans import audit, bronze, catalog, gold, merges, monitor, silver, tenants
 
 PAIRS = [
     (bronze.drop_preimages, bronze.DROP_PREIMAGES_SQL),
@@ -51,8 +51,43 @@ PAIRS = [
     (monitor.late_change_report, monitor.LATE_CHANGE_REPORT_SQL),
     (monitor.orphan_foreign_keys, monitor.ORPHAN_FOREIGN_KEYS_SQL),
     (monitor.feed_validation, monitor.FEED_VALIDATION_SQL),
+    (bronze.apply_changes_batch, bronze.APPLY_CHANGES_SQL),
+    (bronze.merge_change_feed, bronze.MERGE_CHANGE_FEED_SQL),
+    (bronze.key_first_layout_job, bronze.KEY_FIRST_LAYOUT_SQL),
+    (tenants.bronze_entry, tenants.RECONCILE_TENANTS_SQL),
+    (silver.postimage_stage, silver.POSTIMAGE_STAGE_SQL),
+    (silver.enrich_with_retry, silver.ENRICH_WITH_RETRY_SQL),
+    (silver.stage_pending, silver.STAGE_PENDING_SQL),
+    (silver.drain_stage, silver.DRAIN_STAGE_SQL),
+    (silver.stage_pending_ops, silver.STAGE_PENDING_OPS_SQL),
+    (silver.enrich_and_drain, silver.ENRICH_AND_DRAIN_SQL),
+    (silver.dependent_cascade, silver.DEPENDENT_CASCADE_SQL),
+    (silver.silver_stream_job, silver.SILVER_STREAM_SQL),
+    (silver.filtered_silver_stream, silver.FILTERED_SILVER_STREAM_SQL),
+    (silver.enrich_batch, silver.ENRICH_BATCH_SQL),
 ]
 
+# Jobs that stamp written rows with the run clock: compared without the stamp.
+STAMPED_PAIRS = [
+    (bronze.replicate_table, bronze.REPLICATE_TABLE_SQL),
+    (bronze.purge_orphans_job, bronze.PURGE_ORPHANS_SQL),
+    (bronze.purge_tenant_orphans_job, bronze.PURGE_TENANT_ORPHANS_SQL),
+    (bronze.adopt_source_without_feed, bronze.ADOPT_SOURCE_WITHOUT_FEED_SQL),
+    (bronze.resync_after_reload, bronze.RESYNC_AFTER_RELOAD_SQL),
+    (bronze.replicate_composite_key, bronze.REPLICATE_COMPOSITE_KEY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", STAMPED_PAIRS, ids=[p[0].__name__ for p in STAMPED_PAIRS])
+def test_stamped_job_matches_sql(spark, data_dir, scale, job, sql):
+    folder = os.path.join(data_dir, scale)
+    df = job(spark, folder)
+    assert df.where("_bronzeUpdateDate IS NULL").count() == 0
+    assert df.select("_bronzeUpdateDate").distinct().count() <= 1
+    assert_same(df, sql, folder, ignore=("_bronzeUpdateDate",))
+
+
 # Histories have free surrogate values, so they are compared without ``sk``.
 HISTORY_PAIRS = [
     (gold.scd2_history, gold.INVOICE_HISTORY_SQL),
