@@ -43,24 +43,35 @@ def _keys_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> list[
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def with_next(df: DataFrame, keys: Sequence[str], version: str, tiebreak: str, value: str, into: str,
-              block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``into``: ``value`` of the next row of the same key in (``version``, ``tiebreak``) order, NULL for a
-    key's last row. Rows must be unique on (keys, version, tiebreak). Skew-safe (see module notes)."""
-    keys = list(keys)
-    blocked = df.withColumn(_BLK, F.expr(f"`{version}` div {int(block_size)}")).repartition(*keys, _BLK)
+def _blocked(df: DataFrame, keys: Sequence[str], version: str, block_size: int) -> DataFrame:
+    """Add the version block and hash-partition on (key, block): every later step of a sequence reuses this
+    one shuffle, and a hot key is spread over as many tasks as it has blocks."""
+    return df.withColumn(_BLK, F.expr(f"`{version}` div {int(block_size)}")).repartition(*keys, _BLK)
+
+
+def _next_in_blocks(blocked: DataFrame, keys: Sequence[str], version: str, tiebreak: str, value: str,
+                    into: str) -> DataFrame:
     w = Window.partitionBy(*keys, _BLK).orderBy(F.col(version), F.col(tiebreak))
     inner = (blocked.withColumn("__has_next", F.lead(F.lit(True)).over(w))
-             .withColumn("__next_in_block", F.lead(F.col(value)).over(w)))
-    heads = (blocked.groupBy(*keys, _BLK)
-             .agg(F.min_by(F.col(value), F.struct(F.col(version), F.col(tiebreak))).alias("__head")))
+             .withColumn("__next_in_block", F.lead(F.col(value)).over(w))
+             .withColumn("__first_in_block", F.lag(F.lit(True)).over(w).isNull()))
+    # One row per (key, block): its first value, and the first value of the key's next block.
+    heads = inner.where(F.col("__first_in_block")).select(*keys, _BLK, F.col(value).alias("__head"))
     heads = heads.withColumn("__next_head", F.lead("__head").over(Window.partitionBy(*keys).orderBy(_BLK)))
     heads = heads.select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.col(_BLK).alias("__h_blk"), "__next_head")
     cond = [inner[k].eqNullSafe(heads[f"__h_{k}"]) for k in keys] + [inner[_BLK] == heads["__h_blk"]]
     joined = inner.join(heads, cond, "left")
     nxt = F.when(F.col("__has_next").isNotNull(), F.col("__next_in_block")).otherwise(F.col("__next_head"))
     return joined.withColumn(into, nxt).drop(*[f"__h_{k}" for k in keys], "__h_blk", "__next_head",
-                                             "__has_next", "__next_in_block", _BLK)
+                                             "__has_next", "__next_in_block", "__first_in_block", _BLK)
+
+
+def with_next(df: DataFrame, keys: Sequence[str], version: str, tiebreak: str, value: str, into: str,
+              block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``into``: ``value`` of the next row of the same key in (``version``, ``tiebreak``) order, NULL for a
+    key's last row. Rows must be unique on (keys, version, tiebreak). Skew-safe (see module notes)."""
+    keys = list(keys)
+    return _next_in_blocks(_blocked(df, keys, version, block_size), keys, version, tiebreak, value, into)
 
 
 def history_rows(changes: DataFrame) -> DataFrame:
@@ -81,10 +92,14 @@ def change_sequence(changes: DataFrame, keys: Sequence[str], deletes: Column,
     # Within one version a deleting change comes before an opening one (an insert beats a delete).
     rows = rows.withColumn(_TB, F.when(F.col(_DEL), F.lit(0)).otherwise(F.lit(1)))
     # Exact copies share key, version and change type: keep one per (key, version, delete-or-not), the
-    # change type breaking the rare tie between an insert and a post-image.
-    one = Window.partitionBy(*keys, version, _TB).orderBy(F.col(CHANGE_TYPE).desc())
-    rows = rows.withColumn("__copy", F.row_number().over(one)).where(F.col("__copy") == 1).drop("__copy")
-    return with_next(rows, keys, version, _TB, time, END_AT, block_size)
+    # change type breaking the rare tie between an insert and a post-image. The window runs inside the
+    # (key, block) partitioning, so the copies are dropped without a shuffle of their own.
+    blocked = _blocked(rows, keys, version, block_size)
+    copy_order = [F.col(CHANGE_TYPE).desc()] + ([F.col("_fivetran_synced").desc()]
+                                                if "_fivetran_synced" in blocked.columns else [])
+    one = Window.partitionBy(*keys, _BLK, version, _TB).orderBy(*copy_order)
+    blocked = blocked.withColumn("__copy", F.row_number().over(one)).where(F.col("__copy") == 1).drop("__copy")
+    return _next_in_blocks(blocked, keys, version, _TB, time, END_AT)
 
 
 def build_versions(changes: DataFrame, keys: Sequence[str], deletes: Column,

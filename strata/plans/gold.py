@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, SOFT_DELETE, deleting
 from strata.operators.asof import valid_versions
 from strata.operators.changes import latest_change
-from strata.operators.history import END_AT, SK, START_AT, START_VERSION, build_versions, scd2, scd2_apply_batch
+from strata.operators.history import END_AT, SK, START_AT, START_VERSION, scd2, scd2_apply_batch
 from strata.plans.billing import INVOICE_COLUMNS, INVOICE_KEYS, PARTY_KEYS, feed, utc
 from strata.session import run_folder
 from strata.sources.feeds import from_version
@@ -92,10 +92,8 @@ def scd2_point_in_time_join(spark: SparkSession, root: str) -> DataFrame:
     live = invoices.where(~deleting(SOFT_DELETE)).select(
         *INVOICE_KEYS, "party_id", F.col(COMMIT_TIMESTAMP).alias("invoice_commit_at"))
     party_changes = feed(spark, root, "party_changes")
-    found = valid_versions(live, INVOICE_KEYS, PARTY_KEYS, "invoice_commit_at", party_changes, party_deletes())
-    versions = build_versions(party_changes, PARTY_KEYS, party_deletes()).select(
-        *PARTY_KEYS, START_VERSION, "party_name", "segment")
-    out = found.join(versions, PARTY_KEYS + [START_VERSION], "left")
+    out = valid_versions(live, INVOICE_KEYS, PARTY_KEYS, "invoice_commit_at", party_changes, party_deletes(),
+                         columns=["party_name", "segment"])
     return out.select(*INVOICE_KEYS, "party_id", "invoice_commit_at", "party_name", "segment",
                       F.col(START_VERSION).alias("party_version"))
 
