@@ -39,27 +39,29 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def change_order(df: DataFrame, version: str = COMMIT_VERSION) -> list[Column]:
+def change_order(df: DataFrame, version: str = COMMIT_VERSION, settle_ties: bool = False) -> list[Column]:
     """Newest change first: highest version; within a version an insert or post-image beats a delete.
 
     The remaining terms only make the choice between rows of one version deterministic; timestamps never
-    decide between versions.
+    decide between versions. ``settle_ties`` adds every other column, for feeds that may hold different rows
+    for one key, version and change type; it costs column pruning, so feeds whose such rows are copies
+    leave it off.
     """
     order = [F.col(version).desc(), F.coalesce(F.col(CHANGE_TYPE) == F.lit(DELETE), F.lit(False)).asc(),
              F.col(CHANGE_TYPE).desc()]
     if SYNCED in df.columns:
         order.append(F.col(SYNCED).desc())
-    # Feeds without a copies guarantee may hold different rows for one key, version and change type; the
-    # remaining columns settle such ties the same way on every run.
-    order += [F.col(f.name).desc() for f in df.schema.fields
-              if f.name not in (version, CHANGE_TYPE, SYNCED) and isinstance(f.dataType, _ORDERABLE)]
+    if settle_ties:
+        order += [F.col(f.name).desc() for f in df.schema.fields
+                  if f.name not in (version, CHANGE_TYPE, SYNCED) and isinstance(f.dataType, _ORDERABLE)]
     return order
 
 
-def latest_change(feed: DataFrame, keys: Sequence[str], version: str = COMMIT_VERSION) -> DataFrame:
+def latest_change(feed: DataFrame, keys: Sequence[str], version: str = COMMIT_VERSION,
+                  settle_ties: bool = False) -> DataFrame:
     """Each key's most recent change, ignoring pre-images; deleting changes are kept."""
     rows = drop_preimages(feed)
-    return latest_per_key(rows, keys, change_order(rows, version))
+    return latest_per_key(rows, keys, change_order(rows, version, settle_ties))
 
 
 def latest_by_column(feed: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

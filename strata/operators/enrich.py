@@ -28,10 +28,10 @@ FLAG = "flag"
 
 
 def stage_changes(feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE,
-                  keep_version: bool = False) -> DataFrame:
+                  keep_version: bool = False, settle_ties: bool = False) -> DataFrame:
     """Stage rows from a feed batch: per key the latest change, with ``_operation`` 'delete' when it deletes
     and its change type otherwise. Connector and feed columns are dropped (the version is kept on request)."""
-    latest = silver_operation(latest_change(feed, keys), flag)
+    latest = silver_operation(latest_change(feed, keys, settle_ties=settle_ties), flag)
     drop = {*CONNECTOR_COLUMNS, "_change_type", COMMIT_TIMESTAMP}
     if not keep_version:
         drop.add(COMMIT_VERSION)

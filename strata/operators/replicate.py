@@ -39,7 +39,8 @@ _DELETING = "__deleting"
 
 def prepare_changes(feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE,
                     keep_flag: bool = False, stamp: Column | None = None,
-                    stamp_column: str = BRONZE_STAMP, version_as: str | None = None) -> DataFrame:
+                    stamp_column: str = BRONZE_STAMP, version_as: str | None = None,
+                    settle_ties: bool = False) -> DataFrame:
     """Reduce a batch of feed rows to the source of an apply-changes merge.
 
     Per key the latest change (pre-images ignored, highest version wins); ``__deleting`` tells whether it
@@ -47,7 +48,7 @@ def prepare_changes(feed: DataFrame, keys: Sequence[str], flag: str | None = SOF
     Feed and connector columns are dropped (the flag is kept when ``keep_flag``), and the load stamp is added.
     """
     flag = flag if flag and flag in feed.columns else None
-    latest = latest_change(feed, keys)
+    latest = latest_change(feed, keys, settle_ties=settle_ties)
     latest = latest.withColumns({_DELETING: deleting(flag), OPERATION: operation_code(flag)})
     if version_as:
         latest = latest.withColumn(version_as, F.col(COMMIT_VERSION))
@@ -67,13 +68,13 @@ def empty_target(prepared: DataFrame) -> DataFrame:
 
 def apply_changes(target: DataFrame | None, feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE,
                   keep_flag: bool = False, stamp: Column | None = None, stamp_column: str = BRONZE_STAMP,
-                  guard_column: str | None = None) -> DataFrame:
+                  guard_column: str | None = None, settle_ties: bool = False) -> DataFrame:
     """Apply one batch of feed rows to a bronze target (``None`` for the first load).
 
     With ``guard_column`` (the target's last applied version) a change only applies when its version is
     above the one already applied, so an old change arriving late never overwrites newer data.
     """
-    source = prepare_changes(feed, keys, flag, keep_flag, stamp, stamp_column)
+    source = prepare_changes(feed, keys, flag, keep_flag, stamp, stamp_column, settle_ties=settle_ties)
     if target is None:
         # First load: merging into an empty table inserts exactly the non-deleting changes, one per key, so
         # no join is planned and the result keeps the hash partitioning on the key for the next merge.
@@ -121,10 +122,10 @@ def visible(state: DataFrame) -> DataFrame:
 
 
 def replicate(feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE, keep_flag: bool = False,
-              stamp: Column | None = None, stamp_column: str = BRONZE_STAMP) -> DataFrame:
+              stamp: Column | None = None, stamp_column: str = BRONZE_STAMP, settle_ties: bool = False) -> DataFrame:
     """Live replica of a whole feed: one row per key whose latest change does not delete."""
     validate_feed(feed, keys)
-    return apply_changes(None, feed, keys, flag, keep_flag, stamp, stamp_column)
+    return apply_changes(None, feed, keys, flag, keep_flag, stamp, stamp_column, settle_ties=settle_ties)
 
 
 def tag_source(df: DataFrame, catalog: str, schema_column: str = "source_schema", into: str = SOURCE) -> DataFrame:

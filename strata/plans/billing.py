@@ -28,6 +28,10 @@ LINE_PAYLOAD = ["sku", "description", "qty", "unit_price", "discount_pct"]
 INVOICE_COLUMNS = INVOICE_KEYS + INVOICE_PAYLOAD
 LINE_COLUMNS = LINE_KEYS + LINE_PAYLOAD
 
+# The line feed gives no guarantee that rows equal in key, version and change type are copies, so line
+# jobs settle such ties on every column.
+SETTLE_LINE_TIES = True
+
 # Feed table of each replicated source table.
 FEEDS = {"invoice": "invoice_changes", "party": "party_changes", "invoice_line": "line_changes"}
 FEED_KEYS = {"invoice_changes": INVOICE_KEYS, "party_changes": PARTY_KEYS, "line_changes": LINE_KEYS}

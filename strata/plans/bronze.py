@@ -29,6 +29,7 @@ from strata.plans.billing import (
     INVOICE_PAYLOAD,
     LINE_KEYS,
     PARTY_KEYS,
+    SETTLE_LINE_TIES,
     committed_before,
     committed_from,
     feed,
@@ -69,7 +70,8 @@ def replicate_table(spark: SparkSession, root: str) -> DataFrame:
 
 def replicate_composite_key(spark: SparkSession, root: str) -> DataFrame:
     """Bronze replica of the invoice-line tables, keyed by (tenant, invoice, line); a true flag deletes."""
-    return replicate(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, stamp=run_clock())
+    return replicate(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, stamp=run_clock(),
+                     settle_ties=SETTLE_LINE_TIES)
 
 
 def drop_preimages(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from strata.plans.billing import (
     LINE_COLUMNS,
     LINE_KEYS,
     PARTY_KEYS,
+    SETTLE_LINE_TIES,
     committed_before,
     committed_from,
     feed,
@@ -94,8 +95,9 @@ def merge_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
 
     cut = utc(2026, 3, 1)
     lines = line_feed(spark, root)
-    target = replicate(committed_before(lines, cut), LINE_KEYS, SOFT_DELETE).drop("discount_pct")
-    merged = apply_changes(target, committed_from(lines, cut), LINE_KEYS, SOFT_DELETE)
+    target = replicate(committed_before(lines, cut), LINE_KEYS, SOFT_DELETE,
+                       settle_ties=SETTLE_LINE_TIES).drop("discount_pct")
+    merged = apply_changes(target, committed_from(lines, cut), LINE_KEYS, SOFT_DELETE, settle_ties=SETTLE_LINE_TIES)
     return merged.select(*LINE_COLUMNS, OPERATION)
 
 

@@ -20,6 +20,7 @@ from strata.plans.billing import (
     LINE_COLUMNS,
     LINE_KEYS,
     PARTY_KEYS,
+    SETTLE_LINE_TIES,
     committed_from,
     feed,
     invoice_replica,
@@ -39,7 +40,7 @@ PARTNER_COLUMNS = {"party_id": "party_id", "invoice_status": "status"}
 
 def line_stage(spark: SparkSession, root: str, keep_version: bool = False) -> DataFrame:
     """The line stage filled from the whole line feed."""
-    return en.stage_changes(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, keep_version)
+    return en.stage_changes(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, keep_version, SETTLE_LINE_TIES)
 
 
 def _flagged(spark: SparkSession, root: str, known: bool = False, inner: bool = False) -> DataFrame:
@@ -113,7 +114,8 @@ def dependent_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 def postimage_stage(spark: SparkSession, root: str) -> DataFrame:
     """Each line key's latest image, upserted into the post-image stage (deletes kept as stage rows)."""
-    rows = en.stage_changes(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, keep_version=True)
+    rows = en.stage_changes(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, keep_version=True,
+                            settle_ties=SETTLE_LINE_TIES)
     stage = en.upsert_stage(None, rows, LINE_KEYS)
     return stage.select(*LINE_COLUMNS, OPERATION, COMMIT_VERSION)
 
@@ -148,7 +150,7 @@ def pending_until_joined(spark: SparkSession, root: str) -> DataFrame:
         in_month = (F.col(COMMIT_TIMESTAMP) >= lo) & (F.col(COMMIT_TIMESTAMP) < hi)
         replica = materialize(apply_changes(replica, invoices.where(in_month), INVOICE_KEYS, SOFT_DELETE),
                               f"{folder}/replica/{m}")
-        rows = en.stage_changes(lines.where(in_month), LINE_KEYS, SOFT_DELETE)
+        rows = en.stage_changes(lines.where(in_month), LINE_KEYS, SOFT_DELETE, settle_ties=SETTLE_LINE_TIES)
         stage = materialize(en.upsert_stage(stage, rows, LINE_KEYS), f"{folder}/stage_in/{m}")
         flagged = materialize(en.flag_partners(stage, replica, PARENT, PARTNER_COLUMNS), f"{folder}/joined/{m}")
         base = _empty_landed(flagged) if target is None else target
