@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, SOFT_DELETE, deleting
 from strata.operators.asof import valid_versions
 from strata.operators.changes import latest_change
-from strata.operators.history import END_AT, SK, START_AT, START_VERSION, scd2, scd2_apply_batch
+from strata.operators.history import END_AT, SK, START_AT, START_VERSION, history_rows, scd2, scd2_apply_batch
 from strata.plans.billing import INVOICE_COLUMNS, INVOICE_KEYS, PARTY_KEYS, feed, utc
 from strata.session import run_folder
 from strata.sources.feeds import from_version
@@ -45,13 +45,15 @@ def gold_party_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_history(spark: SparkSession, batches: list[DataFrame], keys: list[str], deletes,
                         folder: str) -> DataFrame:
-    """Fold batches into a history one at a time, materializing history and change log after each."""
+    """Fold batches into a history one at a time. The history is materialized after each batch; the change
+    log is append-only, one part per batch, so each batch writes only its own rows."""
     history = log = None
     high = 0
     for i, batch in enumerate(batches):
-        history, log, high = scd2_apply_batch(history, log, batch, keys, deletes, high)
+        history, _, high = scd2_apply_batch(history, log, batch, keys, deletes, high)
         history = materialize(history, f"{folder}/history/{i}")
-        log = materialize(log, f"{folder}/log/{i}")
+        history_rows(batch).write.mode("overwrite").parquet(f"{folder}/log/part={i}")
+        log = spark.read.parquet(f"{folder}/log").drop("part")
     return history
 
 

@@ -11,6 +11,7 @@ overwrites the same folder, so the result neither loses nor doubles rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,23 @@ def fan_in_stream(spark: SparkSession, feed_path: str, schema: T.StructType, key
     q.awaitTermination()
 
 
+def fan_in_streams(spark: SparkSession, feed_path: str, schema: T.StructType, keys: Sequence[str],
+                   tenants: Sequence[str], catalog: str, fan_in_root: str, checkpoint_root: str,
+                   schema_column: str = "source_schema", parallelism: int = 4) -> dict[str, str]:
+    """Run every tenant's fan-in stream (own checkpoint, own folder), several at a time: each stream is a
+    separate query of the same session, started from its own thread. Returns the fan-in folder per tenant."""
+    folders = {t: f"{fan_in_root}/{t}" for t in tenants}
+
+    def run(tenant: str) -> None:
+        fan_in_stream(spark, feed_path, schema, keys, tenant, catalog, folders[tenant],
+                      f"{checkpoint_root}/{tenant}", schema_column)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for f in [pool.submit(run, t) for t in tenants]:
+            f.result()
+    return folders
+
+
 def merge_fan_in_stream(spark: SparkSession, fan_in_paths: Sequence[str], schema: T.StructType,
                         keys: Sequence[str], target_root: str, checkpoint: str, flag: str | None = SOFT_DELETE,
                         query_name: str | None = None) -> VersionedTable:
