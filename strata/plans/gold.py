@@ -10,7 +10,7 @@ from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
 from strata.operators.asof import valid_versions
 from strata.operators.changes import latest_change
 from strata.operators.history import END_AT, SK, START_AT, START_VERSION, history_rows, scd2, scd2_apply_batch
-from strata.plans.billing import INVOICE_COLUMNS, INVOICE_KEYS, PARTY_KEYS, feed, utc
+from strata.plans.billing import INVOICE_COLUMNS, INVOICE_KEYS, PARTY_KEYS, feed, month_batch
 from strata.session import run_folder
 from strata.sources.feeds import from_version
 from strata.streaming.sink import materialize
@@ -78,11 +78,7 @@ def scd2_late_changes(spark: SparkSession, root: str) -> DataFrame:
     """The invoice history when monthly batches arrive out of order; late changes still land in place.
     Commits dated just before January belong to the January batch, and any after June to June."""
     changes = feed(spark, root, "invoice_changes")
-    month = F.month(F.col(COMMIT_TIMESTAMP))
-    year = F.year(F.col(COMMIT_TIMESTAMP))
-    slot = F.when(year < 2026, F.lit(1)).when(year > 2026, F.lit(6)).otherwise(
-        F.least(F.greatest(month, F.lit(1)), F.lit(6)))
-    batches = [changes.where(slot == m) for m in LATE_MONTH_ORDER]
+    batches = [changes.where(month_batch() == m) for m in LATE_MONTH_ORDER]
     history = incremental_history(spark, batches, INVOICE_KEYS, invoice_deletes(),
                                   run_folder(spark, "scd2_late_changes"))
     return history.select(*INVOICE_HISTORY_COLUMNS)
