@@ -14,6 +14,7 @@ from strata.functions.flags import (
     COMMIT_VERSION,
     INSERT,
     NEW_STATE_TYPES,
+    PREIMAGE,
 )
 
 _CONTROL_TYPES = {
@@ -57,6 +58,11 @@ def drop_preimages(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(CHANGE_TYPE).isin(*NEW_STATE_TYPES))
 
 
+def only_preimages(feed: DataFrame) -> DataFrame:
+    """The pre-images of updates: each key's values before an update."""
+    return feed.where(F.col(CHANGE_TYPE) == F.lit(PREIMAGE))
+
+
 def from_version(feed: DataFrame, start_version: int) -> DataFrame:
     """Skip commits below ``start_version``; every other row passes unchanged (pre-images and repeats too)."""
     return feed.where(F.col(COMMIT_VERSION) >= F.lit(start_version))
@@ -73,6 +79,16 @@ def snapshot_as_feed(snapshot: DataFrame, clock: Column | None = None, version:
     })
 
 
+def read_append_only_stream(spark: SparkSession, path: str, schema: T.StructType,
+                            clock: Column | None = None, file_pattern: str | None = None) -> DataFrame:
+    """Stream a table that only ever grows (rows are never updated in place) as a change feed: every new row
+    is an insert, stamped with the micro-batch clock. Tables updated in place need a real change feed."""
+    reader = spark.readStream.schema(schema)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return snapshot_as_feed(reader.parquet(path), clock)
+
+
 def read_feed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Batch scan of a feed stored as Parquet, validated on entry."""
     return validate_feed(spark.read.parquet(path), keys)
