@@ -10,8 +10,10 @@ rows. One writer per table root; two streams must never share a root.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
@@ -67,3 +69,54 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: cuts lineage and fixes the values between steps."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class TenantVersionedTable:
+    """A keyed table whose versions are written per tenant, so a batch rewrites only the tenants it touches.
+
+    Version ``N`` holds the new full state of the tenants batch ``N`` touched, one sub-folder per tenant, and
+    an index of those tenants (written last, so an index marks a complete version). The table is, per
+    tenant, its newest version; a tenant whose rows all went away is in the index with no sub-folder. The
+    tenant list of a batch is small (one value per tenant), which is all that reaches the driver.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tenant_column: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tenant_column = tenant_column
+        self.index = VersionedTable(spark, f"{self.root}/index")
+
+    def _data(self, version: int) -> str:
+        return f"{self.root}/data/v={version:012d}"
+
+    def latest_per_tenant(self, before: int | None = None) -> dict[str, int]:
+        latest: dict[str, int] = {}
+        versions = [v for v in self.index.versions() if before is None or v < before]
+        if not versions:
+            return latest
+        idx = self.spark.read.parquet(*[self.index.path(v) for v in versions])
+        for r in idx.groupBy("tenant").agg(F.max("version").alias("version")).collect():
+            latest[r.tenant] = r.version
+        return latest
+
+    def read(self, before: int | None = None, tenants: list[str] | None = None) -> DataFrame | None:
+        latest = self.latest_per_tenant(before)
+        wanted = latest if tenants is None else {t: latest[t] for t in tenants if t in latest}
+        fs, _, jvm = _fs(self.spark, self.root)
+        folders: dict[int, dict[str, str]] = {}
+        for v in sorted(set(wanted.values())):
+            found = {}
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self._data(v))):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("__tenant="):
+                    found[unquote(name[len("__tenant="):])] = status.getPath().toString()
+            folders[v] = found
+        paths = [folders[v][t] for t, v in sorted(wanted.items()) if t in folders[v]]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def write(self, df: DataFrame, version: int, tenants: list[str]) -> None:
+        """Write the new state of ``tenants`` (all of ``df``'s rows belong to them) as ``version``."""
+        (df.withColumn("__tenant", F.col(self.tenant_column)).write.mode("overwrite")
+         .partitionBy("__tenant").parquet(self._data(version)))
+        rows = [(t, version) for t in tenants]
+        self.index.write(self.spark.createDataFrame(rows, "tenant string, version bigint"), version)

@@ -21,7 +21,7 @@ from strata.functions.flags import COMMIT_VERSION, SOFT_DELETE
 from strata.operators.history import SK, scd2_apply_batch
 from strata.operators.replicate import apply_changes, tag_source
 from strata.sources.feeds import drop_preimages, read_feed_stream
-from strata.streaming.sink import VersionedTable
+from strata.streaming.sink import TenantVersionedTable, VersionedTable
 
 BatchHook = Callable[[int], None]
 
@@ -37,18 +37,31 @@ def _run_available(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
 def replicate_stream(spark: SparkSession, feed_path: str, schema: T.StructType, keys: Sequence[str],
                      target_root: str, checkpoint: str, flag: str | None = SOFT_DELETE,
                      query_name: str | None = None, max_files_per_trigger: int | None = None,
-                     on_batch_written: BatchHook | None = None) -> VersionedTable:
+                     on_batch_written: BatchHook | None = None,
+                     tenant_column: str | None = None) -> VersionedTable | TenantVersionedTable:
     """Replicate a feed folder into a bronze table: drop pre-images, then per micro-batch the latest change
     per key is merged (delete, overwrite or insert). A first load bootstraps the table from the feed's
-    schema; empty micro-batches are skipped."""
-    table = VersionedTable(spark, target_root)
+    schema; empty micro-batches are skipped.
+
+    With ``tenant_column`` (part of the key) the table is kept per tenant and a micro-batch reads and
+    rewrites only the tenants it carries; otherwise each micro-batch rewrites the whole table."""
+    if tenant_column is not None and tenant_column not in keys:
+        raise ValueError("the tenant column must be part of the key")
+    table = (TenantVersionedTable(spark, target_root, tenant_column) if tenant_column
+             else VersionedTable(spark, target_root))
     stream = drop_preimages(read_feed_stream(spark, feed_path, schema, keys, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        current = table.read(before=batch_id)
-        table.write(apply_changes(current, batch, keys, flag, stamp=F.current_timestamp()), batch_id)
+        stamp = F.current_timestamp()
+        if tenant_column:
+            touched = sorted(r[0] for r in batch.select(tenant_column).distinct().collect())
+            current = table.read(before=batch_id, tenants=touched)
+            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id, touched)
+        else:
+            current = table.read(before=batch_id)
+            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id)
         if on_batch_written:
             on_batch_written(batch_id)
 

@@ -87,3 +87,25 @@ def test_versioned_table_reads_newest_complete_version(spark):
     assert table.read(before=1).count() == 3
     assert table.next_version() == 2
     assert table.read().where(F.col("id") > 10).count() == 0
+
+
+def test_tenant_versions_rewrite_only_touched_tenants(spark):
+    folder = tempfile.mkdtemp(prefix="tenant-stream-test-")
+    schema_ddl = "t string, " + SCHEMA
+    schema = spark.createDataFrame([], schema_ddl).schema
+    batches = [[("A", *r) for r in BATCHES[0]] + [("B/x", *r) for r in BATCHES[0]],
+               [("A", *r) for r in BATCHES[1]],
+               [("B/x", *r) for r in BATCHES[2]] + [("A", 3, "c", 0, "delete", 9, t(9))]]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema_ddl).write.mode("append").parquet(f"{folder}/feed")
+        table = replicate_stream(spark, f"{folder}/feed", schema, ["t", "k"], f"{folder}/target", f"{folder}/ckpt",
+                                 tenant_column="t")
+        seen.append(table.latest_per_tenant())
+    # The second batch touched tenant A only, so tenant B/x still reads its first version.
+    assert seen[1] == {"A": 1, "B/x": 0}
+    assert seen[2] == {"A": 2, "B/x": 2}
+    everything = spark.createDataFrame([r for b in batches for r in b], schema_ddl)
+    want = sorted((r.t, r.k, r.v, r._operation) for r in replicate(everything, ["t", "k"]).collect())
+    got = sorted((r.t, r.k, r.v, r._operation) for r in table.read().collect())
+    assert got == want
