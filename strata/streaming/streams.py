@@ -34,6 +34,24 @@ def _run_available(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _open_table(spark: SparkSession, root: str, tenant_column: str | None) -> VersionedTable | TenantVersionedTable:
+    return TenantVersionedTable(spark, root, tenant_column) if tenant_column else VersionedTable(spark, root)
+
+
+def _apply_batch(table: VersionedTable | TenantVersionedTable, batch: DataFrame, batch_id: int, keys: Sequence[str],
+                 flag: str | None, tenant_column: str | None) -> None:
+    """Merge one micro-batch into the version below ``batch_id`` and write it as version ``batch_id``; with a
+    tenant column only the tenants the batch carries are read and rewritten."""
+    stamp = F.current_timestamp()
+    if tenant_column:
+        touched = sorted(r[0] for r in batch.select(tenant_column).distinct().collect())
+        current = table.read(before=batch_id, tenants=touched)
+        table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id, touched)
+    else:
+        current = table.read(before=batch_id)
+        table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id)
+
+
 def replicate_stream(spark: SparkSession, feed_path: str, schema: T.StructType, keys: Sequence[str],
                      target_root: str, checkpoint: str, flag: str | None = SOFT_DELETE,
                      query_name: str | None = None, max_files_per_trigger: int | None = None,
@@ -47,21 +65,13 @@ def replicate_stream(spark: SparkSession, feed_path: str, schema: T.StructType,
     rewrites only the tenants it carries; otherwise each micro-batch rewrites the whole table."""
     if tenant_column is not None and tenant_column not in keys:
         raise ValueError("the tenant column must be part of the key")
-    table = (TenantVersionedTable(spark, target_root, tenant_column) if tenant_column
-             else VersionedTable(spark, target_root))
+    table = _open_table(spark, target_root, tenant_column)
     stream = drop_preimages(read_feed_stream(spark, feed_path, schema, keys, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        stamp = F.current_timestamp()
-        if tenant_column:
-            touched = sorted(r[0] for r in batch.select(tenant_column).distinct().collect())
-            current = table.read(before=batch_id, tenants=touched)
-            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id, touched)
-        else:
-            current = table.read(before=batch_id)
-            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id)
+        _apply_batch(table, batch, batch_id, keys, flag, tenant_column)
         if on_batch_written:
             on_batch_written(batch_id)
 
@@ -100,13 +110,15 @@ def fan_in_streams(spark: SparkSession, feed_path: str, schema: T.StructType, ke
 
 def merge_fan_in_stream(spark: SparkSession, fan_in_paths: Sequence[str], schema: T.StructType,
                         keys: Sequence[str], target_root: str, checkpoint: str, flag: str | None = SOFT_DELETE,
-                        query_name: str | None = None) -> VersionedTable:
+                        query_name: str | None = None,
+                        tenant_column: str | None = None) -> VersionedTable | TenantVersionedTable:
     """Merge what the tenant fan-ins received since the last run into the unified table, all tenants at once.
 
     The fan-in folders are read as one stream (a union of file sources that read each fan-in's commit log),
-    so each run merges only rows it has not merged before.
+    so each run merges only rows it has not merged before. With ``tenant_column`` only the tenants present
+    in a micro-batch are read and rewritten.
     """
-    table = VersionedTable(spark, target_root)
+    table = _open_table(spark, target_root, tenant_column)
     streams = [spark.readStream.schema(schema).parquet(p) for p in fan_in_paths]
     pooled = streams[0]
     for s in streams[1:]:
@@ -115,8 +127,7 @@ def merge_fan_in_stream(spark: SparkSession, fan_in_paths: Sequence[str], schema
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        current = table.read(before=batch_id)
-        table.write(apply_changes(current, batch, keys, flag, stamp=F.current_timestamp()), batch_id)
+        _apply_batch(table, batch, batch_id, keys, flag, tenant_column)
 
     _run_available(pooled, apply, checkpoint, query_name)
     return table
