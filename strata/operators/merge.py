@@ -49,10 +49,6 @@ class Insert:
     values: Mapping[str, Expr] | None = field(default=None)
 
 
-class DuplicateMatchError(RuntimeError):
-    """Raised (inside the Spark job) when several source rows match one target row."""
-
-
 _SRC_ROWS = "__merge_source_rows"
 _ACTION = "__merge_action"
 _KEEP = "keep"

@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.flags import (
-    CHANGE_TYPE,
-    COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     CONNECTOR_COLUMNS,
     FEED_CONTROL_COLUMNS,
@@ -68,31 +66,23 @@ def empty_target(prepared: DataFrame) -> DataFrame:
 
 def apply_changes(target: DataFrame | None, feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE,
                   keep_flag: bool = False, stamp: Column | None = None, stamp_column: str = BRONZE_STAMP,
-                  guard_column: str | None = None, settle_ties: bool = False) -> DataFrame:
-    """Apply one batch of feed rows to a bronze target (``None`` for the first load).
-
-    With ``guard_column`` (the target's last applied version) a change only applies when its version is
-    above the one already applied, so an old change arriving late never overwrites newer data.
-    """
+                  settle_ties: bool = False) -> DataFrame:
+    """Apply one batch of feed rows to a bronze target (``None`` for the first load). The later batch wins;
+    for batches that may arrive out of order use ``apply_guarded``."""
     source = prepare_changes(feed, keys, flag, keep_flag, stamp, stamp_column, settle_ties=settle_ties)
     if target is None:
         # First load: merging into an empty table inserts exactly the non-deleting changes, one per key, so
         # no join is planned and the result keeps the hash partitioning on the key for the next merge.
         return source.where(~F.col(_DELETING)).drop(_DELETING)
-    return plan_apply(target, source, keys, guard_column).result()
+    return plan_apply(target, source, keys).result()
 
 
-def plan_apply(target: DataFrame, source: DataFrame, keys: Sequence[str], guard_column: str | None = None):
-    """The apply-changes merge of a prepared source (see ``prepare_changes``) into ``target``."""
+def plan_apply(target: DataFrame, source: DataFrame, keys: Sequence[str]):
+    """The apply-changes merge of a prepared source (see ``prepare_changes``) into ``target``: a matched
+    deleting change removes the row, any other match overwrites it, an unmatched live change is inserted."""
     deleting_row = F.col(f"s.{_DELETING}")
-    if guard_column is None:
-        matched = [Delete(deleting_row), Update()]
-        not_matched = [Insert(~deleting_row)]
-    else:
-        newer = F.col(f"s.{guard_column}") > F.col(f"t.{guard_column}")
-        matched = [Delete(newer & deleting_row), Update(newer)]
-        not_matched = [Insert(~deleting_row)]
-    return plan_merge(target, source, keys, matched=matched, not_matched=not_matched)
+    return plan_merge(target, source, keys, matched=[Delete(deleting_row), Update()],
+                      not_matched=[Insert(~deleting_row)])
 
 
 APPLIED_VERSION = "_applied_version"
@@ -205,10 +195,3 @@ def key_first_layout(raw: DataFrame, primary_keys: Sequence[str], foreign_keys:
     rest = [c for c in raw.columns if c not in pks and c not in fks and c.lower() not in skip]
     ordered = head + pks + fks + rest
     return df.select(*[F.col(c).alias(c.lower() if lower_case else c) for c in ordered])
-
-
-__all__ = [
-    "BRONZE_STAMP", "SOURCE", "apply_changes", "empty_target", "fan_in", "key_first_layout", "plan_apply",
-    "prepare_changes", "purge_orphans", "purge_tenant_orphans", "replicate", "resync", "tag_source",
-    "CHANGE_TYPE", "COMMIT_TIMESTAMP", "COMMIT_VERSION",
-]
