@@ -39,17 +39,30 @@ def _open_table(spark: SparkSession, root: str, tenant_column: str | None) -> Ve
 
 
 def _apply_batch(table: VersionedTable | TenantVersionedTable, batch: DataFrame, batch_id: int, keys: Sequence[str],
-                 flag: str | None, tenant_column: str | None) -> None:
+                 flag: str | None, tenant_column: str | None) -> bool:
     """Merge one micro-batch into the version below ``batch_id`` and write it as version ``batch_id``; with a
-    tenant column only the tenants the batch carries are read and rewritten."""
-    stamp = F.current_timestamp()
-    if tenant_column:
-        touched = sorted(r[0] for r in batch.select(tenant_column).distinct().collect())
-        current = table.read(before=batch_id, tenants=touched)
-        table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id, touched)
-    else:
-        current = table.read(before=batch_id)
-        table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id)
+    tenant column only the tenants the batch carries are read and rewritten. An empty batch writes nothing.
+
+    The batch is read more than once (its tenants, then the merge), so it is persisted for the call; a lost
+    cached block is recomputed from the batch's source files.
+    """
+    batch = batch.persist()
+    try:
+        stamp = F.current_timestamp()
+        if tenant_column:
+            touched = sorted(r[0] for r in batch.select(tenant_column).distinct().collect())
+            if not touched:
+                return False
+            current = table.read(before=batch_id, tenants=touched)
+            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id, touched)
+        else:
+            if batch.isEmpty():
+                return False
+            current = table.read(before=batch_id)
+            table.write(apply_changes(current, batch, keys, flag, stamp=stamp), batch_id)
+        return True
+    finally:
+        batch.unpersist()
 
 
 def replicate_stream(spark: SparkSession, feed_path: str, schema: T.StructType, keys: Sequence[str],
@@ -69,10 +82,7 @@ def replicate_stream(spark: SparkSession, feed_path: str, schema: T.StructType,
     stream = drop_preimages(read_feed_stream(spark, feed_path, schema, keys, max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _apply_batch(table, batch, batch_id, keys, flag, tenant_column)
-        if on_batch_written:
+        if _apply_batch(table, batch, batch_id, keys, flag, tenant_column) and on_batch_written:
             on_batch_written(batch_id)
 
     _run_available(stream, apply, checkpoint, query_name)
@@ -125,8 +135,6 @@ def merge_fan_in_stream(spark: SparkSession, fan_in_paths: Sequence[str], schema
         pooled = pooled.unionByName(s)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         _apply_batch(table, batch, batch_id, keys, flag, tenant_column)
 
     _run_available(pooled, apply, checkpoint, query_name)
