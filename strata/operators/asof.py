@@ -33,8 +33,8 @@ def valid_versions(probes: DataFrame, probe_id: Sequence[str], keys: Sequence[st
     feed the history is built from.
     """
     keys, probe_id = list(keys), list(probe_id)
-    # The probes, the change sequence and the merged event order are each read by several branches below; a
-    # reliable checkpoint of their narrow columns computes each once and cuts the lineage.
+    # The probes and the change sequence are each read by several branches below; a reliable checkpoint of
+    # their narrow columns computes each once and cuts the lineage.
     checkpoint_root(changes.sparkSession)
     probes = probes.checkpoint(eager=True)
     sequence = (change_sequence(changes, keys, deletes, version, time)
@@ -59,7 +59,7 @@ def valid_versions(probes: DataFrame, probe_id: Sequence[str], keys: Sequence[st
     # earlier buckets comes from one small row per (key, bucket).
     events = events.withColumn("__tblk", F.floor(F.unix_micros(F.col("__t").cast("timestamp"))
                                                  / F.lit(int(time_block_seconds) * 1_000_000)))
-    events = events.repartition(*keys, "__tblk").checkpoint(eager=True)
+    events = events.repartition(*keys, "__tblk")
     w = (Window.partitionBy(*keys, "__tblk").orderBy("__t", "__kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = events.withColumn("__in", F.max("__ord").over(w))
