@@ -31,14 +31,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Feeds whose rows equal in key, version and change type are copies of one row: their repeats are found
+# from those few columns, so the wide payload (free text) is never shuffled to count distinct rows.
+COPIES_BY_KEY_AND_VERSION = ("invoice_changes", "party_changes")
+
+
 def tenant_change_volume(spark: SparkSession, root: str) -> DataFrame:
     """Change rows per feed, tenant, UTC day and change type; exact repeated rows count once."""
     parts = []
     for name in FEED_TABLES:
-        rows = read_table(spark, root, name).dropDuplicates()
-        parts.append(rows.groupBy(F.lit(name).alias("feed"), "source_schema",
-                                  F.to_date(F.col(COMMIT_TIMESTAMP)).alias("day"), CHANGE_TYPE)
-                     .agg(F.count(F.lit(1)).alias("change_rows")))
+        rows = read_table(spark, root, name)
+        group = [F.lit(name).alias("feed"), F.col("source_schema"), F.to_date(F.col(COMMIT_TIMESTAMP)).alias("day"),
+                 F.col(CHANGE_TYPE)]
+        if name in COPIES_BY_KEY_AND_VERSION:
+            ident = [c for c in FEED_KEYS[name] if c != "source_schema"] + [COMMIT_VERSION]
+            counted = rows.groupBy(*group).agg(F.count_distinct(F.struct(*ident)).alias("change_rows"))
+        else:
+            counted = rows.dropDuplicates().groupBy(*group).agg(F.count(F.lit(1)).alias("change_rows"))
+        parts.append(counted)
     return _union(parts)
 
 

@@ -138,9 +138,9 @@ def enrich_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_until_joined(spark: SparkSession, root: str) -> DataFrame:
-    """Month-by-month line enrichment: each round applies the month's invoice changes, upserts the month's
-    line changes into the stage, then lands every staged line whose invoice is live and drains it.
-    Lines waiting for their invoice land in the round it arrives."""
+    """Month-by-month line enrichment: each month applies its invoice changes, upserts its line changes into
+    the stage, then lands every staged line whose invoice is live and drains it. Lines waiting for their
+    invoice land in the month it arrives."""
     folder = run_folder(spark, "pending_until_joined")
     invoices = feed(spark, root, "invoice_changes")
     lines = line_feed(spark, root)

@@ -1 +1 @@
-"""Structured Streaming drivers: catch-up replication, fan-in, silver merges and history from feeds."""
+"""Structured Streaming jobs: catch-up replication, fan-in, silver merges and history from feeds."""

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers. Every query catches up on what is available and stops
+"""Structured Streaming jobs. Every query catches up on what is available and stops
 (``trigger(availableNow=True)``), resuming from its checkpoint on the next run, one checkpoint per source
 table or tenant stream.
 
