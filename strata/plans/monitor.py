@@ -88,16 +88,25 @@ SELECT source_schema, invoice_id, _commit_version, _change_type, copies FROM (
 """
 
 
-def late_change_report(spark: SparkSession, root: str) -> DataFrame:
+def late_change_report(spark: SparkSession, root: str, block_size: int = 4096) -> DataFrame:
     """Commits whose timestamp is earlier than that of some lower version of the same tenant table.
 
-    Rows are first reduced to one per commit, so the per-tenant window runs over commits, not rows."""
+    Rows are first reduced to one per commit. The running maximum over lower versions is blocked by version
+    range, so a tenant with very many commits is spread over one window partition per block: inside a block
+    a window carries the maximum, and the maximum of all earlier blocks comes from one row per block."""
     parts = []
     for name in FEED_TABLES:
-        commits = read_table(spark, root, name).select("source_schema", COMMIT_VERSION, COMMIT_TIMESTAMP).distinct()
+        commits = (read_table(spark, root, name).select("source_schema", COMMIT_VERSION, COMMIT_TIMESTAMP).distinct()
+                   .withColumn("__blk", F.expr(f"{COMMIT_VERSION} div {int(block_size)}")))
         # Strictly lower versions: a range frame, so two timestamps recorded for one version never see each other.
-        w = Window.partitionBy("source_schema").orderBy(COMMIT_VERSION).rangeBetween(Window.unboundedPreceding, -1)
-        prior = commits.withColumn("prior_max_timestamp", F.max(COMMIT_TIMESTAMP).over(w))
+        inside = (Window.partitionBy("source_schema", "__blk").orderBy(COMMIT_VERSION)
+                  .rangeBetween(Window.unboundedPreceding, -1))
+        commits = commits.withColumn("__in_block", F.max(COMMIT_TIMESTAMP).over(inside))
+        earlier = Window.partitionBy("source_schema").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = (commits.groupBy("source_schema", "__blk").agg(F.max(COMMIT_TIMESTAMP).alias("__bmax"))
+                  .withColumn("__carry", F.max("__bmax").over(earlier)).drop("__bmax"))
+        prior = (commits.join(blocks, ["source_schema", "__blk"], "left")
+                 .withColumn("prior_max_timestamp", F.greatest("__in_block", "__carry")))
         parts.append(prior.where(F.col(COMMIT_TIMESTAMP) < F.col("prior_max_timestamp"))
                      .select(F.lit(name).alias("feed"), "source_schema", COMMIT_VERSION, COMMIT_TIMESTAMP,
                              "prior_max_timestamp"))

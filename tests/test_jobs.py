@@ -107,3 +107,10 @@ def _expected_schema_rows(folder: str) -> set[tuple]:
 def test_replicate_schema_against_brute_force(spark, sf001):
     got = {tuple(r) for r in tenants.replicate_schema_rows(spark, sf001).collect()}
     assert got == _expected_schema_rows(sf001)
+
+
+def test_late_commits_with_tiny_blocks_match_sql(spark, data_dir):
+    from compare import assert_same
+
+    folder = os.path.join(data_dir, "odd")
+    assert_same(monitor.late_change_report(spark, folder, block_size=3), monitor.LATE_CHANGE_REPORT_SQL, folder)
