@@ -17,6 +17,8 @@ from strata.operators.replicate import (
     apply_changes,
     apply_guarded,
     key_first_layout,
+    plan_apply,
+    prepare_changes,
     purge_orphans,
     purge_tenant_orphans,
     replicate,
@@ -249,8 +251,6 @@ FROM ({LATEST_INVOICE_CHANGE_SQL}) WHERE _change_type <> 'delete'
 
 def merge_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """The change rows one apply-changes merge performed, as the replica's own feed for the next layer."""
-    from strata.operators.replicate import plan_apply, prepare_changes
-
     target, batch = _april_target_and_batch(spark, root)
     plan = plan_apply(target, prepare_changes(batch, INVOICE_KEYS, SOFT_DELETE), INVOICE_KEYS)
     return plan.changes().select(*INVOICE_COLUMNS, "_change_type")

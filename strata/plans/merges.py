@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.flags import OPERATION, SOFT_DELETE
 from strata.operators import merge as mg
-from strata.operators.replicate import prepare_changes
+from strata.operators.replicate import apply_changes, prepare_changes, replicate
 from strata.plans.billing import (
     INVOICE_COLUMNS,
     INVOICE_KEYS,
@@ -91,8 +91,6 @@ def merge_update(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
     """Merge line changes carrying the newly added ``discount_pct`` into a replica built without it."""
-    from strata.operators.replicate import apply_changes, replicate
-
     cut = utc(2026, 3, 1)
     lines = line_feed(spark, root)
     target = replicate(committed_before(lines, cut), LINE_KEYS, SOFT_DELETE,
