@@ -151,6 +151,9 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
         cond = _keys_match(rebuilt, old, keys) + [rebuilt[START_VERSION] == old[START_VERSION]]
         carried = rebuilt.join(old, cond, "left").select(rebuilt["*"], F.col("__old_sk").alias(SK))
         kept = history.join(touched, keys, "left_anti")
+    # The rebuilt versions feed both the kept surrogates and the new ones; one reliable checkpoint builds
+    # them once.
+    carried = carried.checkpoint(eager=True)
     fresh = number_new_rows(carried.where(F.col(SK).isNull()).drop(SK), high_water, SK)
     cols = [SK] + [c for c in rebuilt.columns]
     new_history = carried.where(F.col(SK).isNotNull()).select(*cols).unionByName(fresh.select(*cols))
