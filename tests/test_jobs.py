@@ -114,3 +114,47 @@ def test_late_commits_with_tiny_blocks_match_sql(spark, data_dir):
 
     folder = os.path.join(data_dir, "odd")
     assert_same(monitor.late_change_report(spark, folder, block_size=3), monitor.LATE_CHANGE_REPORT_SQL, folder)
+
+
+def _latest(df, keys):
+    """Per key the newest non-pre-image change: highest version, an insert or post-image before a delete."""
+    rows = df[df["_change_type"].isin(["insert", "update_postimage", "delete"])].copy()
+    rows["__del"] = rows["_change_type"] == "delete"
+    rows = rows.sort_values(["_commit_version", "__del"], ascending=[False, True], kind="stable")
+    return rows.drop_duplicates(subset=keys, keep="first")
+
+
+def test_pending_until_joined_against_a_month_by_month_replay(spark, sf001):
+    from strata.plans import silver
+
+    got = {(r.source_schema, r.invoice_id, r.line_no): (r.sku, r.qty, r.party_id, r.invoice_status)
+           for r in silver.pending_until_joined(spark, sf001).collect()}
+    inv = read_table(spark, sf001, "invoice_changes").toPandas()
+    lines = read_table(spark, sf001, "line_changes").toPandas()
+    lines = lines[lines["line_no"].notna()]
+    for df in (inv, lines):
+        ts = df["_commit_timestamp"].dt.tz_localize(None) if df["_commit_timestamp"].dt.tz is None \
+            else df["_commit_timestamp"].dt.tz_convert("UTC").dt.tz_localize(None)
+        df["__month"] = ts.dt.month.where(ts.dt.year == 2026)
+    replica, stage, target = {}, {}, {}
+    for m in range(1, 7):
+        for _, r in _latest(inv[inv["__month"] == m], ["source_schema", "invoice_id"]).iterrows():
+            key = (r.source_schema, r.invoice_id)
+            gone = r._change_type == "delete" or (r._fivetran_deleted == r._fivetran_deleted and r._fivetran_deleted)
+            if gone:
+                replica.pop(key, None)
+            else:
+                party = None if r.party_id != r.party_id else int(r.party_id)
+                replica[key] = (party, r.status)
+        for _, r in _latest(lines[lines["__month"] == m], ["source_schema", "invoice_id", "line_no"]).iterrows():
+            gone = r._change_type == "delete" or r._fivetran_deleted is True
+            stage[(r.source_schema, r.invoice_id, int(r.line_no))] = (r.sku, r.qty, "delete" if gone else r._change_type)
+        for key, (sku, qty, op) in list(stage.items()):
+            found = key[:2] in replica
+            if op == "delete":
+                target.pop(key, None)
+            elif found:
+                target[key] = (sku, qty) + replica[key[:2]]
+            if found or op == "delete":
+                del stage[key]
+    assert got == target
