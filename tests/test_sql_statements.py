@@ -75,6 +75,7 @@ STAMPED_PAIRS = [
     (bronze.adopt_source_without_feed, bronze.ADOPT_SOURCE_WITHOUT_FEED_SQL),
     (bronze.resync_after_reload, bronze.RESYNC_AFTER_RELOAD_SQL),
     (bronze.replicate_composite_key, bronze.REPLICATE_COMPOSITE_KEY_SQL),
+    (tenants.unify_tenants, tenants.UNIFY_TENANTS_SQL),
 ]
 
 
