@@ -9,7 +9,7 @@ documents of each length and reads each one's place off the plan.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import running_total, settle
+from strata.llm.text import text_chunks, word_hashes, word_starts
 
 LENGTH = 4096
 END_TOKEN = 1
-_KNOWN_WORDS = 300_000
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
@@ -110,61 +110,99 @@ def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.
                                          "offset": pa.array(offset + turn % per_sequence * size)})
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+class WordCoder:
+    """Token ids of single words.
 
+    Words of plain Latin letters, digits and punctuation go straight to the file's merges, several times faster than
+    through the whole tokenizer; that needs a file which lower-cases, splits by a pattern and maps bytes. All other
+    words, and all words of other files, take the full way.
+    """
 
-class WordIds:
+    def __init__(self, path: str):
+        import regex
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        config = json.loads(self.tokenizer.to_str())
+        steps = [x["type"] for part in ("normalizer", "pre_tokenizer") for x in
+                 next((v for v in (config[part] or {}).values() if isinstance(v, list)), [])]
+        self.plain = None
+        if steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+            self.plain = regex.compile(r"[!-;=-~\u00a1-\u024f]+").fullmatch
+            self.split = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # printable bytes stand for themselves and the others for the characters from 256 on
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.shown = {b: b for b in printable} | {
+            b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+        self.merged = lru_cache(maxsize=200_000)(self._merged)
+
+    def ids(self, word: str) -> list[int]:
+        if self.plain is None or not self.plain(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [i for part in self.split(word.lower()) for i in self.merged(part)]
+
+    def _merged(self, part: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.shown))]
+
+
+class TextCoder:
     """Token ids of whole texts, from the ids of their words.
 
-    The word tokenizers meant here never join text across a space or line end, so each distinct word needs to be
-    tokenized once. The ids of up to ``_KNOWN_WORDS`` words are kept between batches.
+    The word tokenizers meant here lower-case, and never join text across white space, so a distinct word needs to
+    be tokenized once. Ids of words seen before are found by the word's hash in a table of fixed size, where a newer
+    word replaces an older one with the same place.
     """
 
-    def __init__(self, path: str):
-        self.path = path
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.number) > _KNOWN_WORDS:
-            self.clear()
-        new = list(set().union(*words) - self.number.keys())
-        if new:
-            coded = [e.ids for e in _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in coded for i in ids], np.uint32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in coded])])
-        number = self.number
-        order = np.array([number[w] for text in words for w in text], np.int64)
-        sizes = self.starts[order + 1] - self.starts[order]
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[order] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        last = np.cumsum([len(text) for text in words])
-        return self.ids[at], np.diff(np.concatenate([[0], ends[last - 1]]))
+    def __init__(self, path: str, places: int = 1 << 21, width: int = 8):
+        self.coder = WordCoder(path)
+        self.mask = np.uint64(places - 1)
+        self.hash = np.zeros(places, np.uint64)
+        self.count = np.zeros(places, np.uint8)
+        self.known = np.zeros((places, width), np.uint16 if self.coder.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and each text's offsets in them."""
+        words, bounds = word_hashes(data, offsets)
+        place = (words & self.mask).astype(np.int64)
+        missing = np.flatnonzero(self.hash[place] != words)
+        width = self.known.shape[1]
+        sizes, table = self.count[place].astype(np.int64), self.known[place].astype(np.uint32)
+        long_ids: list[tuple[int, np.ndarray]] = []
+        if len(missing):
+            starts = word_starts(data, offsets)
+            ends = np.minimum(np.append(starts[1:], len(data)), offsets[np.searchsorted(offsets, starts, "right")])
+            _, first, inverse = np.unique(words[missing], return_index=True, return_inverse=True)
+            at = missing[first]
+            raw = data.tobytes()
+            new = [self.coder.ids(raw[i:j].strip(b" \t\n\v\f\r").decode())
+                   for i, j in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            lengths = np.array([len(ids) for ids in new])
+            fresh = np.zeros((len(new), width), np.uint32)
+            for i, ids in enumerate(new):
+                fresh[i, :min(width, len(ids))] = ids[:width]
+            sizes[missing], table[missing] = lengths[inverse], fresh[inverse]
+            short = np.flatnonzero(lengths <= width)
+            spot = place[at[short]]
+            self.hash[spot], self.count[spot], self.known[spot] = words[at[short]], lengths[short], fresh[short]
+            long_ids = [(w, np.array(new[k], np.uint32)) for w, k in zip(missing.tolist(), inverse.tolist(), strict=True)
+                        if lengths[k] > width]
+        begins = np.concatenate([[0], np.cumsum(sizes)])
+        within = np.arange(begins[-1]) - np.repeat(begins[:-1], sizes)
+        ids = table[np.repeat(np.arange(len(words)), sizes), np.minimum(within, width - 1)]
+        for word, own in long_ids:
+            ids[begins[word]:begins[word + 1]] = own
+        return ids, begins[bounds]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int) -> Iterator[pa.RecordBatch]:
-    coder = WordIds(tokenizer)
+    coder = TextCoder(tokenizer)
     for batch in batches:
-        texts = batch.column("text").fill_null("")
-        for at in range(0, len(batch), 256):
+        for row, end, data, offsets in text_chunks(batch.column("text")):
             rows = []
-            ids, counts = coder.encode(texts.slice(at, 256).to_pylist())
-            first = 0
-            for doc_id, n in zip(batch.column("doc_id").slice(at, 256).to_pylist(), counts.tolist(), strict=True):
-                own = np.append(ids[first:first + n], np.uint32(END_TOKEN)).astype("<u4")
-                first += n
+            ids, bounds = coder.encode(data, offsets)
+            for doc_id, i, j in zip(batch.column("doc_id").slice(row, end - row).to_pylist(), bounds[:-1].tolist(),
+                                    bounds[1:].tolist(), strict=True):
+                own = np.append(ids[i:j], np.uint32(END_TOKEN)).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), length)):
                     part = own[start:start + length]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part)))
