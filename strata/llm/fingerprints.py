@@ -90,19 +90,24 @@ def _differing(left: Column, right: Column, width: Column) -> Column:
     return F.aggregate(F.transform(tables, peel), F.lit(0), lambda a, b: a + b)
 
 
-def likeness(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
-    """Share of passages that two texts have in common, from 0 to 1; 1 for two texts without passages.
+def differing_passages(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
+    """How many passages only one of two texts has.
 
     The fixed-size fingerprints are tried first, then tables sized by the number of passages, then four times as
     many. The few pairs whose tables all fail are compared by their digests.
     """
     total = F.size(left) + F.size(right)
     width = F.ceil(F.sqrt(total / 14.0))
-    differing = F.coalesce(
+    return F.coalesce(
         F.when(F.abs(F.size(left) - F.size(right)) <= 3 * _CELLS,
                peel(F.zip_with(left_sketch, right_sketch, lambda x, y: x.bitwiseXOR(y)))),
         _differing(left, right, width), _differing(left, right, 2 * width),
         F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
+
+
+def likeness(left: Column, right: Column, differing: Column) -> Column:
+    """Share of passages that two texts have in common, from 0 to 1; 1 for two texts without passages."""
+    total = F.size(left) + F.size(right)
     return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))
 
 
@@ -149,8 +154,12 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         *[passages(F.col(c)).alias(f"{c}_digests") for c in ("text", "edited", "next_text")])
     sketched = digests.select("*", *[sketch(F.col(f"{c}_digests")).alias(c) for c in ("text", "edited", "next_text")])
     written = lambda cells: F.array_join(F.transform(cells, lambda c: F.hex(c)), ".")
-    near = lambda c: likeness(F.col("text_digests"), F.col(f"{c}_digests"), F.col("text"), F.col(c))
-    return sketched.select(
+    own = F.col("text_digests")
+    compared = sketched.select("*", *[
+        differing_passages(own, F.col(f"{c}_digests"), F.col("text"), F.col(c)).alias(f"{c}_differing")
+        for c in ("edited", "next_text")])  # columns of their own, so that each is worked out once
+    near = lambda c: likeness(own, F.col(f"{c}_digests"), F.col(f"{c}_differing"))
+    return compared.select(
         "doc_id", "n_chars", "edited_sha256", written("text").alias("fingerprint"),
         written("edited").alias("edited_fingerprint"), near("edited").alias("near_edited"),
         near("next_text").alias("near_next"))
