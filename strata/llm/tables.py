@@ -29,7 +29,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def running_total(df: DataFrame, group: str, order: list[str], amount: str, name: str = "before",
-                  rows_per_part: int = 50_000) -> DataFrame:
+                  rows_per_part: int = 5000) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same group that come earlier.
 
     ``df`` must be a written table; ``order`` must name a row uniquely within its group. Each group is dealt
