@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_root
 
 
-def surrogate_column(primary_keys: list[str], key_types: list[str], suffix: str = "_7cloud") -> str | None:
+def surrogate_column(primary_keys: list[str], key_types: list[str], suffix: str = "_sk") -> str | None:
     """Name of the bronze surrogate column a table needs, or None: a table whose key is one column of a
     non-integer type gets ``<key><suffix>``; integer and composite keys are used as they are."""
     integral = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}

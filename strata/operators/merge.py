@@ -194,7 +194,13 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str], matched: Sequ
 def merge_delete(target: DataFrame, source: DataFrame, on: Sequence[str], condition: Expr | None = None) -> DataFrame:
     """Delete matched target rows (where ``condition`` holds); nothing is updated or inserted. Repeated source
     keys are harmless, so no duplicate check is made."""
-    return merge(target, source, on, matched=[Delete(condition)], check_duplicates=False, evolve_schema=False)
+    keys = [f"__merge_key{i}" for i in range(len(on))]
+    t = target.select(*[F.col(k).alias(n) for k, n in zip(on, keys)], F.struct(*target.columns).alias("t"))
+    s = source.select(*[F.col(k).alias(f"{n}_s") for k, n in zip(on, keys)], F.struct(*source.columns).alias("s"))
+    matches = F.lit(True) if condition is None else F.expr(condition) if isinstance(condition, str) else condition
+    for n in keys:
+        matches = matches & (F.col(n) == F.col(f"{n}_s"))
+    return t.join(s, matches, "left_anti").select("t.*")
 
 
 def merge_update(target: DataFrame, source: DataFrame, on: Sequence[str], set: Mapping[str, Expr] | None = None,

@@ -15,14 +15,17 @@ from strata.sources.tables import read_table
 
 def reconcile_tables(spark: SparkSession, root: str) -> DataFrame:
     """Live raw invoice rows against bronze replica rows per tenant schema."""
+    everything = read_table(spark, root, "invoice_raw").select(F.col("source_schema").alias("nome_schema"))
     raw = live_raw(read_table(spark, root, "invoice_raw")).select(F.col("source_schema").alias("nome_schema"))
     bronze = invoice_replica(spark, root).select(F.col("source_schema").alias("nome_schema"))
-    counts = au.side_counts(raw, bronze, ["nome_schema"]).withColumn("nome_table", F.lit("invoice"))
+    # a schema whose raw rows are all soft-deleted still has a row, with a count of 0
+    counts = (everything.distinct().join(au.side_counts(raw, bronze, ["nome_schema"]), "nome_schema", "full_outer")
+              .na.fill(0, ["qtd_raw", "qtd_bronze"]).withColumn("nome_table", F.lit("invoice")))
     return au.with_status(counts, failed_status=False).select(*au.INTEGRITY_COLUMNS)
 
 
 RECONCILE_TABLES_SQL = f"""
-WITH raw AS (SELECT source_schema, count(*) AS n FROM invoice_raw WHERE coalesce(_fivetran_deleted = 0, true) GROUP BY 1),
+WITH raw AS (SELECT source_schema, count(*) FILTER (WHERE coalesce(_fivetran_deleted = 0, true)) AS n FROM invoice_raw GROUP BY 1),
 bronze AS (SELECT source_schema, count(*) AS n FROM ({LIVE_INVOICE_REPLICA_SQL}) GROUP BY 1)
 SELECT source_schema AS nome_schema, 'invoice' AS nome_table, CAST(coalesce(raw.n, 0) AS BIGINT) AS qtd_raw,
        CAST(coalesce(bronze.n, 0) AS BIGINT) AS qtd_bronze,

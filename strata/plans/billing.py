@@ -60,10 +60,15 @@ def applicable(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def utc_date(moment: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def month_batch(column: str = COMMIT_TIMESTAMP) -> Column:
     """Monthly batch number 1 (January) to 6 (June) of 2026, by UTC commit time; commits skewed before the
     period count as January and any after it as June, so the six batches cover the whole feed."""
-    ts = F.col(column)
+    ts = utc_date(F.col(column))
     return (F.when(F.year(ts) < 2026, F.lit(1)).when(F.year(ts) > 2026, F.lit(6))
             .otherwise(F.least(F.greatest(F.month(ts), F.lit(1)), F.lit(6))))
 

@@ -14,7 +14,7 @@ from strata.functions.flags import (
     POSTIMAGE,
     PREIMAGE,
 )
-from strata.plans.billing import FEED_KEYS, INVOICE_KEYS, PARTY_KEYS, feed, invoice_replica, party_replica
+from strata.plans.billing import FEED_KEYS, INVOICE_KEYS, PARTY_KEYS, feed, invoice_replica, party_replica, utc_date
 from strata.plans.bronze import LIVE_INVOICE_REPLICA_SQL
 from strata.plans.merges import party_replica_sql
 from strata.session import run_folder
@@ -41,7 +41,7 @@ def tenant_change_volume(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in FEED_TABLES:
         rows = read_table(spark, root, name)
-        group = [F.lit(name).alias("feed"), F.col("source_schema"), F.to_date(F.col(COMMIT_TIMESTAMP)).alias("day"),
+        group = [F.lit(name).alias("feed"), F.col("source_schema"), utc_date(F.col(COMMIT_TIMESTAMP)).alias("day"),
                  F.col(CHANGE_TYPE)]
         if name in COPIES_BY_KEY_AND_VERSION:
             ident = [c for c in FEED_KEYS[name] if c != "source_schema"] + [COMMIT_VERSION]

@@ -175,8 +175,8 @@ def invoice_silver_spec(merge_type: str = "delete_update_insert", stream_filter=
 def _run_invoice_silver(spark: SparkSession, root: str, spec: SilverSpec, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     schema = spark.read.parquet(table_path(root, "invoice_changes")).schema
-    table = silver_stream(spark, root, schema, spec, f"{folder}/target", f"{folder}/checkpoint", query_name=job,
-                          file_pattern="invoice_changes.parquet")
+    table = silver_stream(spark, table_path(root, "invoice_changes"), schema, spec, f"{folder}/target",
+                          f"{folder}/checkpoint", query_name=job)
     out = table.read()
     return out if out is not None else spark.createDataFrame([], spec.columns)
 

@@ -94,9 +94,17 @@ def read_feed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     return validate_feed(spark.read.parquet(path), keys)
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """``path``, as a pattern if it is a single file: file streams take a plain path for a folder."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    single = files.exists(location) and files.getFileStatus(location).isFile()
+    return f"{path[:-1]}[{path[-1]}]" if single else path
+
+
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
                      max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
-    """Streaming scan of a feed folder; new files are picked up in modification order.
+    """Streaming scan of a feed, stored as a folder or one file; new files are picked up in modification order.
 
     The schema is declared (file streams never infer), and validated like a batch feed. ``file_pattern``
     limits the scan to matching file names, for a feed stored as one file among other tables.
@@ -107,4 +115,4 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, keys:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))

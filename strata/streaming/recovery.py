@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.flags import SOFT_DELETE
 from strata.operators.replicate import resync
-from strata.streaming.sink import VersionedTable
+from strata.streaming.sink import BASE_VERSION, VersionedTable
 
 RELOAD_MARKERS = ("FileNotFoundException", "does not exist", "PATH_NOT_FOUND")
 
@@ -28,12 +28,15 @@ def looks_like_reload(error: BaseException) -> bool:
 
 def resync_into(spark: SparkSession, current: VersionedTable, snapshot: DataFrame, keys: Sequence[str],
                 tenant_column: str, fresh_root: str, flag: str | None = SOFT_DELETE) -> VersionedTable:
-    """Write the resynced replica as version 0 of a fresh table root and return that table."""
+    """Write the resynced replica as the base of a fresh table root and return that table.
+
+    The base comes before micro-batch 0, so a stream with a fresh checkpoint merges its first batch into it.
+    """
     replica = current.read()
     if replica is None:
         raise ValueError(f"no complete version under {current.root} to resync")
     fresh = VersionedTable(spark, fresh_root)
-    fresh.write(resync(replica, snapshot, keys, tenant_column, flag, stamp=F.current_timestamp()), 0)
+    fresh.write(resync(replica, snapshot, keys, tenant_column, flag, stamp=F.current_timestamp()), BASE_VERSION)
     return fresh
 
 

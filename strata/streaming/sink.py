@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+_VERSION_DIR = re.compile(r"^v=(-?\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,6 +24,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+BASE_VERSION = -1  # a state loaded before the first micro-batch, which is number 0
+
+
 class VersionedTable:
     """Newest-complete-version reads and idempotent per-version writes under one root folder."""
 
@@ -112,11 +115,11 @@ class TenantVersionedTable:
                     found[unquote(name[len("__tenant="):])] = status.getPath().toString()
             folders[v] = found
         paths = [folders[v][t] for t, v in sorted(wanted.items()) if t in folders[v]]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
 
     def write(self, df: DataFrame, version: int, tenants: list[str]) -> None:
         """Write the new state of ``tenants`` (all of ``df``'s rows belong to them) as ``version``."""
-        (df.withColumn("__tenant", F.col(self.tenant_column)).write.mode("overwrite")
+        (df.withColumn("__tenant", F.col(self.tenant_column)).hint("rebalance", "__tenant").write.mode("overwrite")
          .partitionBy("__tenant").parquet(self._data(version)))
         rows = [(t, version) for t in tenants]
         self.index.write(self.spark.createDataFrame(rows, "tenant string, version bigint"), version)

@@ -40,14 +40,14 @@ def test_golden_history(spark):
 
 
 def test_every_arrival_order_gives_the_same_intervals(spark):
-    for order in itertools.permutations(range(len(GOLDEN))):
-        history = log = None
-        high = 0
-        for i in order:
-            batch = spark.createDataFrame([GOLDEN[i]], FEED)
-            history, log, high = scd2_apply_batch(history, log, batch, ["k"], deleting(), high)
-        assert intervals(history) == EXPECTED, order
-        break  # one full permutation run is slow; the batch split test below covers the rest
+    """All 120 orders at once: each is a key of its own, and batch i holds every key's i-th arrival."""
+    orders = list(itertools.permutations(GOLDEN))
+    history = log = None
+    high = 0
+    for arrivals in zip(*orders):
+        batch = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(arrivals)], FEED)
+        history, log, high = scd2_apply_batch(history, log, batch, ["k"], deleting(), high)
+    assert intervals(history) == sorted((k, *row[1:]) for k in range(len(orders)) for row in EXPECTED)
 
 
 def test_incremental_keeps_surrogates_and_equals_one_shot(spark):

@@ -116,3 +116,9 @@ def test_changes_emitted_by_a_merge(sides):
 def test_unknown_merge_type_fails_before_reading(spark):
     with pytest.raises(ValueError):
         mg.check_merge_type("upsert")
+
+
+def test_conditional_delete_with_repeated_source_keys(spark):
+    target = spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "k int, v int")
+    source = spark.createDataFrame([(1, 9), (1, 1), (2, 1), (2, 1)], "k int, w int")
+    assert sorted(r.k for r in mg.merge_delete(target, source, ["k"], "s.w > t.v").collect()) == [2, 3]

@@ -24,6 +24,7 @@ def test_resync_into_fresh_location(spark):
     got = sorted((r.t, r.k, r.v, r._operation) for r in fresh.read().collect())
     assert got == [("A", 1, "y", "I"), ("A", 5, "y", "I"), ("B", 2, "x", "U")]
     assert current.read().count() == 3, "the old location is left as it was"
+    assert fresh.read(before=0).count() == 3, "the first micro-batch of a fresh stream sees the repaired rows"
 
 
 def test_run_with_resync_retries_reloads_only(spark):
@@ -64,6 +65,6 @@ def test_only_preimages(spark):
 
 
 def test_surrogate_rule():
-    assert surrogate_column(["code"], ["string"]) == "code_7cloud"
+    assert surrogate_column(["code"], ["string"]) == "code_sk"
     assert surrogate_column(["invoice_id"], ["bigint"]) is None
     assert surrogate_column(["invoice_id", "line_no"], ["bigint", "int"]) is None

@@ -109,3 +109,13 @@ def test_tenant_versions_rewrite_only_touched_tenants(spark):
     want = sorted((r.t, r.k, r.v, r._operation) for r in replicate(everything, ["t", "k"]).collect())
     got = sorted((r.t, r.k, r.v, r._operation) for r in table.read().collect())
     assert got == want
+
+
+def test_silver_streams_read_a_table_stored_as_a_folder(spark, tmp_path, sf001):
+    from strata.plans import silver
+    feed = spark.read.parquet(f"{sf001}/invoice_changes.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "invoice_changes.parquet"))
+    for job in (silver.silver_stream_job, silver.filtered_silver_stream):
+        one_file, folder = job(spark, sf001), job(spark, str(tmp_path))
+        assert one_file.count() == folder.count() > 0
+        assert one_file.exceptAll(folder).isEmpty()
