@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.flags import COMMIT_TIMESTAMP, COMMIT_VERSION, OPERATION, SOFT_DELETE
+from strata.functions.flags import COMMIT_VERSION, OPERATION, SOFT_DELETE
 from strata.operators import enrich as en
 from strata.operators.merge import Delete, Insert, Update, merge, merge_delete_update
 from strata.operators.replicate import apply_changes, prepare_changes
@@ -25,6 +25,7 @@ from strata.plans.billing import (
     feed,
     invoice_replica,
     line_feed,
+    month_batch,
     party_replica,
     utc,
 )
@@ -148,8 +149,7 @@ def pending_until_joined(spark: SparkSession, root: str) -> DataFrame:
     lines = line_feed(spark, root)
     replica = stage = target = None
     for m in range(1, 7):
-        lo, hi = utc(2026, m, 1), utc(2026 + m // 12, m % 12 + 1, 1)
-        in_month = (F.col(COMMIT_TIMESTAMP) >= lo) & (F.col(COMMIT_TIMESTAMP) < hi)
+        in_month = month_batch() == m
         replica = materialize(apply_changes(replica, invoices.where(in_month), INVOICE_KEYS, SOFT_DELETE),
                               f"{folder}/replica/{m}")
         rows = en.stage_changes(lines.where(in_month), LINE_KEYS, SOFT_DELETE, settle_ties=SETTLE_LINE_TIES)

@@ -135,7 +135,7 @@ def test_pending_until_joined_against_a_month_by_month_replay(spark, sf001):
     for df in (inv, lines):
         ts = df["_commit_timestamp"].dt.tz_localize(None) if df["_commit_timestamp"].dt.tz is None \
             else df["_commit_timestamp"].dt.tz_convert("UTC").dt.tz_localize(None)
-        df["__month"] = ts.dt.month.where(ts.dt.year == 2026)
+        df["__month"] = ((ts.dt.year - 2026) * 12 + ts.dt.month).clip(1, 6)
     replica, stage, target = {}, {}, {}
     for m in range(1, 7):
         for _, r in _latest(inv[inv["__month"] == m], ["source_schema", "invoice_id"]).iterrows():
