@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.llm.tables import small_side
 
 ROWS_PER_BLOCK = 4000
+PASSAGES_PER_TABLE = 14.0
 _BREAK = r"(?<=[.!?])\s+|\n"
 _CELLS = 8  # in each of three parts of a table
 _CHECK_BITS = (1 << 24) - 1
@@ -53,27 +54,27 @@ def sketch(digests: Column) -> Column:
     return F.concat(part(24), part(27), part(30))
 
 
+def _subtract(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))
+
+
 def peel(cells: Column) -> Column:
     """How many digests a difference of two tables holds, or null if it cannot be taken apart."""
     def single(cell: Column) -> Column:
         return (cell != 0) & (_check(F.shiftrightunsigned(cell, 24)) == cell.bitwiseAND(F.lit(_CHECK_BITS)))
 
-    def without(cells: Column, found: Column) -> Column:
-        def clear(cell: Column, i: Column) -> Column:
-            place = F.when(i < 8, 24).when(i < 16, 27).otherwise(30)
-            own = lambda d: F.call_function("shiftrightunsigned", d, place).bitwiseAND(F.lit(7)) == i.bitwiseAND(F.lit(7))
-            return _xor(F.filter(found, own), cell)
-        return F.transform(cells, clear)
+    def state(cells: Column, found: Column) -> Column:
+        return F.struct(cells.alias("cells"), F.array_distinct(F.filter(cells, single)).alias("alone"),
+                        found.alias("found"))
 
-    def step(state: Column, _: Column) -> Column:
-        found = F.array(F.array_distinct(F.filter(state.cells, single)))
-        after = F.transform(found, lambda f: F.struct(without(state.cells, f).alias("cells"),
-                                                      (state.found + F.size(f)).alias("found")))
-        return F.when(F.exists(state.cells, single), F.get(after, F.lit(0))).otherwise(state)
+    def step(last: Column, _: Column) -> Column:
+        # bound by a one-element array, so that the table is worked out once
+        rest = F.transform(F.array(_subtract(last.cells, sketch(last.alone))),
+                           lambda cells: state(cells, last.found + F.size(last.alone)))
+        return F.when(F.size(last.alone) == 0, last).otherwise(F.get(rest, F.lit(0)))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(_numbers(12), start, step,
-                       lambda state: F.when(F.forall(state.cells, lambda c: c == 0), state.found))
+    return F.aggregate(_numbers(12), state(cells, F.lit(0)), step,
+                       lambda last: F.when(F.forall(last.cells, lambda c: c == 0), last.found))
 
 
 def _dealt(digests: Column, width: Column) -> Column:
@@ -83,26 +84,33 @@ def _dealt(digests: Column, width: Column) -> Column:
         _numbers(width), lambda i: F.filter(row, lambda d: _bits(d, 48, 0x7FFF) % width == i))))
 
 
-def _differing(left: Column, right: Column, width: Column) -> Column:
-    """Differing digests by one table for each of width * width lists; null if any table fails."""
-    tables = F.zip_with(_dealt(left, width), _dealt(right, width), lambda a, b: F.zip_with(
-        sketch(a), sketch(b), lambda x, y: x.bitwiseXOR(y)))
-    return F.aggregate(F.transform(tables, peel), F.lit(0), lambda a, b: a + b)
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+
+
+def _differing(left: Column, right: Column) -> Column:
+    """Differing digests of two short lists: by one table each, then by four, then by the digests themselves."""
+    def by_table(a: Column, b: Column) -> Column:
+        return peel(_subtract(sketch(a), sketch(b)))
+
+    def quarters(digests: Column) -> Column:
+        return F.transform(_numbers(4), lambda i: F.filter(
+            digests, lambda d: F.xxhash64(F.lit(1), d).bitwiseAND(F.lit(3)) == i))
+
+    return F.coalesce(by_table(left, right), _total(F.zip_with(quarters(left), quarters(right), lambda a, b: F.coalesce(
+        by_table(a, b), F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))))))
 
 
 def differing_passages(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
     """How many passages only one of two texts has.
 
-    The fixed-size fingerprints are tried first, then tables sized by the number of passages, then four times as
-    many. The few pairs whose tables all fail are compared by their digests.
+    The fixed-size fingerprints are tried first. If they hold too many differences, the passages are dealt to as many
+    tables as their number asks for, and each table that fails is replaced by larger ones.
     """
-    total = F.size(left) + F.size(right)
-    width = F.ceil(F.sqrt(total / 14.0))
+    width = F.ceil(F.sqrt((F.size(left) + F.size(right)) / PASSAGES_PER_TABLE))
     return F.coalesce(
-        F.when(F.abs(F.size(left) - F.size(right)) <= 3 * _CELLS,
-               peel(F.zip_with(left_sketch, right_sketch, lambda x, y: x.bitwiseXOR(y)))),
-        _differing(left, right, width), _differing(left, right, 2 * width),
-        F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)))
+        F.when(F.abs(F.size(left) - F.size(right)) <= 3 * _CELLS, peel(_subtract(left_sketch, right_sketch))),
+        _total(F.zip_with(_dealt(left, width), _dealt(right, width), _differing)))
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
