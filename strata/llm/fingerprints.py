@@ -10,6 +10,8 @@ All of it is built from Spark's array functions, so it runs inside the JVM next
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +56,11 @@ def sketch(digests: Column) -> Column:
     return F.concat(part(24), part(27), part(30))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _subtract(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))
 
@@ -68,13 +75,13 @@ def peel(cells: Column) -> Column:
                         found.alias("found"))
 
     def step(last: Column, _: Column) -> Column:
-        # bound by a one-element array, so that the table is worked out once
-        rest = F.transform(F.array(_subtract(last.cells, sketch(last.alone))),
-                           lambda cells: state(cells, last.found + F.size(last.alone)))
-        return F.when(F.size(last.alone) == 0, last).otherwise(F.get(rest, F.lit(0)))
+        rest = _once(_subtract(last.cells, sketch(last.alone)),
+                     lambda cells: state(cells, last.found + F.size(last.alone)))
+        return F.when(F.size(last.alone) == 0, last).otherwise(rest)
 
-    return F.aggregate(_numbers(12), state(cells, F.lit(0)), step,
-                       lambda last: F.when(F.forall(last.cells, lambda c: c == 0), last.found))
+    return _once(cells, lambda cells: F.aggregate(
+        _numbers(12), state(cells, F.lit(0)), step,
+        lambda last: F.when(F.forall(last.cells, lambda c: c == 0), last.found)))
 
 
 def _dealt(digests: Column, width: Column) -> Column:
@@ -108,9 +115,10 @@ def differing_passages(left: Column, right: Column, left_sketch: Column, right_s
     tables as their number asks for, and each table that fails is replaced by larger ones.
     """
     width = F.ceil(F.sqrt((F.size(left) + F.size(right)) / PASSAGES_PER_TABLE))
+    tables = _once(width, lambda width: F.zip_with(_dealt(left, width), _dealt(right, width), _differing))
     return F.coalesce(
         F.when(F.abs(F.size(left) - F.size(right)) <= 3 * _CELLS, peel(_subtract(left_sketch, right_sketch))),
-        _total(F.zip_with(_dealt(left, width), _dealt(right, width), _differing)))
+        _total(tables))
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
