@@ -2,7 +2,7 @@
 
 Five stages clean and arrange a corpus: toxic documents go, lines that a site repeats everywhere are dropped, one
 document of each group of near copies stays, the sources are interleaved in their target proportions, and the
-rest is packed into training sequences. Each stage is written as Parquet and read again as the next one's input.
+rest is packed into training sequences that keep these proportions. Each stage is written as Parquet and read again as the next one's input.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from strata.llm.jobs import TOKENIZER_FILE, table
 from strata.llm.lines import drop_site_boilerplate
 from strata.llm.mixing import mix_sources, tempered_weights
 from strata.llm.ngram_join import ngram_components
-from strata.llm.packing import pack_documents
+from strata.llm.packing import pack_in_order
 from strata.llm.tables import settle
 from strata.llm.toxicity import learn_toxicity, score_toxicity
 
+BLOCK_CHARS = 10_000  # sources take turns after about a sequence's worth of text
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on all labels, does not reject."""
@@ -41,15 +43,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, laid out in the order in which the sources keep their target proportions."""
-    places = mix_sources(docs, tempered_weights(docs)).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min(F.struct("slot", "start")).alias("_place"))
-    placed = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")))
+    placed = docs.join(_places(docs).withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of every document's tokens in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Place of every document's tokens in training sequences, which take up the documents in their mixed order."""
+    slots = _places(docs).select("doc_id", "_place.slot")  # the same as when the sources were interleaved
+    return pack_in_order(docs, slots, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 STAGES = [
@@ -61,6 +62,12 @@ STAGES = [
 ]
 
 
+def _places(docs: DataFrame) -> DataFrame:
+    """Each doc_id once, with its _place (slot, start) in the mixed order."""
+    return mix_sources(docs, tempered_weights(docs), block_chars=BLOCK_CHARS).groupBy("doc_id").agg(
+        F.min(F.struct("slot", "start")).alias("_place"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = rejected.select(F.col("doc_id").alias("_rejected")).where("_rejected IS NOT NULL").distinct()
     return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")

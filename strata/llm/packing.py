@@ -5,6 +5,8 @@ tokens. So the packing is planned on the histogram of lengths: for each sequence
 the lengths still available finds the fullest combination, which is used as often as the histogram allows and then
 removed. Every pattern uses up a length, so there are no more patterns than lengths. Spark then numbers the
 documents of each length and reads each one's place off the plan.
+
+Where documents have an order to keep, runs of it are packed one by one, each by a plan of its own.
 """
 
 from __future__ import annotations
@@ -16,14 +18,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import running_total, settle
+from strata.llm.tables import running_total, settle, small_side
 from strata.llm.text import text_chunks, word_hashes, word_starts
 
 LENGTH = 4096
 END_TOKEN = 1
+RUN_TOKENS = 1 << 19  # tokens that are packed together where an order is kept
+SLOTS_PER_STRETCH = 64
+_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
@@ -35,16 +40,43 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = LENGTH) -
     little-endian 32-bit numbers, and ``offset`` is its place in the sequence. A null text counts as empty and
     yields its end token alone; repeated rows are packed as often as they come.
     """
-    pieces = settle(
-        documents.select("doc_id", F.col("text").cast("string").alias("text"))
-        .mapInArrow(lambda batches: _pieces(batches, tokenizer, length),
-                    "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+    pieces = settle(_tokenized(documents, tokenizer, length), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())  # at most ``length`` rows
     plan = plan_sequences(histogram, length)
     numbered = running_total(pieces.withColumn("one", F.lit(1)), "length", ["doc_id", "piece"], "one", "rank")
     return numbered.drop("one").mapInArrow(
-        lambda batches: _placed(batches, plan),
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        lambda batches: _placed(batches, plan), f"{_PIECE}, sequence_id long, offset long")
+
+
+def pack_in_order(documents: DataFrame, slots: DataFrame, tokenizer: str, length: int = LENGTH,
+                  run_tokens: int = RUN_TOKENS) -> DataFrame:
+    """Tokenize and pack as ``pack_documents`` does, but keep the order of ``slots`` (doc_id, slot; each doc_id once).
+
+    Consecutive slots with about ``run_tokens`` tokens make a run. Each run fills sequences of its own, which follow
+    those of the run before and are in random order among themselves, so a stretch of sequences holds the mix of
+    documents that its slots have. A run with far more tokens, as from one endless text, is dealt into several.
+    """
+    slots = slots.select(F.col("doc_id").alias("_id"), F.floor(F.col("slot") / SLOTS_PER_STRETCH).alias("_stretch"))
+    pieces = settle(_tokenized(documents, tokenizer, length)
+                    .join(slots, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id"), "placed-pieces")
+    earlier = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    runs = settle(
+        pieces.groupBy(F.col("_stretch").alias("_of")).agg(F.sum("length").alias("_tokens"))
+        .withColumn("_run", F.floor(F.coalesce(F.sum("_tokens").over(earlier("_of")), F.lit(0)) / run_tokens))
+        .withColumn("_parts", F.ceil(F.sum("_tokens").over(Window.partitionBy("_run")) / (2 * run_tokens))), "runs")
+    packed = settle(
+        pieces.join(small_side(runs), F.col("_stretch") == F.col("_of"))
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("_parts")))
+        .select("_run", "_part", "doc_id", "piece", "start", "length", "ids_crc32").groupBy("_run", "_part")
+        .applyInArrow(lambda run: _packed_run(run, length),
+                      f"_run long, _part long, {_PIECE}, sequence_id long, offset long"), "packed-runs")
+    firsts = (packed.groupBy(F.col("_run").alias("_r"), F.col("_part").alias("_p"))
+              .agg((F.max("sequence_id") + 1).alias("_sequences"))
+              .select("_r", "_p", F.coalesce(F.sum("_sequences").over(earlier("_r", "_p")), F.lit(0)).alias("_first")))
+    return (packed.join(small_side(settle(firsts, "first-sequences")),
+                        (F.col("_run") == F.col("_r")) & (F.col("_part") == F.col("_p")))
+            .select("doc_id", "piece", "start", "length", "ids_crc32",
+                    (F.col("_first") + F.col("sequence_id")).alias("sequence_id"), "offset"))
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> np.ndarray:
@@ -94,20 +126,39 @@ def fullest(lengths: list[int], left: dict[int, int], capacity: int) -> dict[int
     return pattern
 
 
+def _places(size: np.ndarray, rank: np.ndarray, plan: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the pieces with these lengths and ranks."""
+    lo = np.searchsorted(plan[:, 0], size)
+    hi = np.searchsorted(plan[:, 0], size, "right")
+    while (far := hi - lo > 1).any():  # the last row of that length whose first rank is not above the rank
+        middle = (lo + hi) // 2
+        up = far & (plan[np.minimum(middle, len(plan) - 1), 1] <= rank)
+        lo, hi = np.where(up, middle, lo), np.where(far & ~up, middle, hi)
+    _, first, sequence, per_sequence, offset = plan[lo].T if len(size) else np.zeros((5, 0), np.int64)
+    turn = rank - first
+    return sequence + turn // per_sequence, offset + turn % per_sequence * size
+
+
 def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-        lo = np.searchsorted(plan[:, 0], size)
-        hi = np.searchsorted(plan[:, 0], size, "right")
-        while (far := hi - lo > 1).any():  # the last row of that length whose first rank is not above the rank
-            middle = (lo + hi) // 2
-            up = far & (plan[np.minimum(middle, len(plan) - 1), 1] <= rank)
-            lo, hi = np.where(up, middle, lo), np.where(far & ~up, middle, hi)
-        _, first, sequence, per_sequence, offset = plan[lo].T if len(size) else np.zeros((5, 0), np.int64)
-        turn = rank - first
+        sequence, offset = _places(batch.column("length").to_numpy(), batch.column("rank").to_numpy(), plan)
         columns = {c: batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")}
-        yield pa.record_batch(columns | {"sequence_id": pa.array(sequence + turn // per_sequence),
-                                         "offset": pa.array(offset + turn % per_sequence * size)})
+        yield pa.record_batch(columns | {"sequence_id": pa.array(sequence), "offset": pa.array(offset)})
+
+
+def _packed_run(run: pa.Table, length: int) -> pa.Table:
+    run = run.sort_by([(c, "ascending") for c in ("length", "ids_crc32", "doc_id", "piece")])
+    size = run.column("length").to_numpy()
+    lengths, first, counts = np.unique(size, return_index=True, return_counts=True)
+    plan = plan_sequences(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), length)
+    sequence, offset = _places(size, np.arange(len(size)) - np.repeat(first, counts), plan)
+    order = np.random.default_rng(len(size)).permutation(sequence.max() + 1)  # a plan starts with the longest pieces
+    return run.append_column("sequence_id", pa.array(order[sequence])).append_column("offset", pa.array(offset))
+
+
+def _tokenized(documents: DataFrame, tokenizer: str, length: int) -> DataFrame:
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+        lambda batches: _pieces(batches, tokenizer, length), _PIECE)
 
 
 class WordCoder:

@@ -33,6 +33,16 @@ def test_one_of_each_group_stays(spark, documents, folder):
     assert again.count() == kept.count() < documents.count()
 
 
+def test_sequences_keep_the_target_proportions(spark):
+    """One text in ten is from the small source, whose target is one in four until it ends."""
+    rows = [(i, f"{i} " + "some words of text " * 60, "small" if i % 10 == 0 else "big") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(6000))
+    early = [r.doc_id % 10 == 0 for r in packed if r.sequence_id < 100]
+    assert len(early) > 1000 and 0.22 < sum(early) / len(early) < 0.28
+
+
 def test_run_packs_what_the_stages_leave(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.columns[:2] == ["doc_id", "piece"] and packed.count() > 50

@@ -17,7 +17,7 @@ from strata.llm.importance import importance_sample, kth_largest
 from strata.llm.language import identify_languages
 from strata.llm.lines import drop_site_boilerplate
 from strata.llm.mixing import mix_sources, one_period, tempered_weights
-from strata.llm.packing import fullest, pack_documents, plan_sequences
+from strata.llm.packing import fullest, pack_documents, pack_in_order, plan_sequences
 from strata.llm.toxicity import learn_toxicity, score_toxicity
 from strata.llm.urls import judge_urls
 
@@ -53,6 +53,22 @@ def test_packing_is_an_exact_round_trip(documents, corpus, tokenizer):
 
 def test_packing_an_empty_table(empty, tokenizer):
     assert pack_documents(empty, tokenizer).collect() == []
+    assert pack_in_order(empty, empty.selectExpr("doc_id", "1L AS slot"), tokenizer).collect() == []
+
+
+def test_packing_in_order_places_every_piece_once(documents, tokenizer):
+    slots = documents.select("doc_id", F.coalesce(F.col("doc_id") * 16, F.lit(0)).alias("slot")).distinct()
+    found = pack_in_order(documents, slots, tokenizer, run_tokens=3000).collect()
+    assert Counter(tuple(r[:5]) for r in found) == Counter(tuple(r[:5]) for r in pack_documents(documents, tokenizer).collect())
+    sequences = defaultdict(list)
+    for r in found:
+        sequences[r.sequence_id].append((r.offset, r.length, r.doc_id or 0))
+    assert sorted(sequences) == list(range(len(sequences))) and len(sequences) > 5
+    for places in sequences.values():
+        ends = [offset + length for offset, length, _ in sorted(places)]
+        assert [offset for offset, _, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 4096
+    first = [min(i for *_, i in sequences[s]) // 4 for s in sorted(sequences)]
+    assert first[0] == 0 and first[-1] > 20
 
 
 def test_fullest_combination_is_the_best_there_is():
