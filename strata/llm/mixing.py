@@ -4,81 +4,129 @@ Each source is cut into blocks of equal size. Block k (from 0) of a source with
 before slot floor(k W / w) and must have come by slot ceil((k + 1) W / w). Serving the earliest deadline among
 released blocks keeps every source within one block of its exact share after every slot. With whole weights the
 schedule repeats every W slots, so one period is worked out once and each block computes its slot from it.
+
+Sources with less than a hundredth of all weight are pooled. A pool has the weight of its sources together and takes
+turns like a source; the same rule then says whose block each of its turns serves. Large tables get several pools.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import running_total, settle
+from strata.llm.tables import running_total, settle, small_side
 
 BLOCK_CHARS = 100_000
-PERIOD = 1000
+PERIOD = 10_000  # most slots after which the schedule repeats
+POOLED = 100  # sources with less than one part in so many of the weight are pooled
+POOL_BLOCKS = 200_000  # a pool has about as many blocks, but there are at most POOLED pools
 
 
-def one_period(weights: list[int]) -> list[int]:
-    """Which source each of the sum(weights) slots of a period serves."""
+def fair_turns(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Schedule so many blocks of each source: (slot, source, block, release, deadline), by slot.
+
+    Slots in which no block is released stay empty. A source has at least one block.
+    """
     total = sum(weights)
-    waiting = [(0, -(-total // w), i, 1) for i, w in enumerate(weights)]  # release, deadline, source, next block
+    waiting = [(0, -(-total // w), i, 0) for i, w in enumerate(weights)]  # release, deadline, source, block
     heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    slots = []
-    for now in range(total):
+    ready: list[tuple[int, int, int, int]] = []
+    now = 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
-            _, deadline, i, following = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, i, following))
-        _, i, k = heapq.heappop(ready)
-        slots.append(i)
-        heapq.heappush(waiting, (k * total // weights[i], -(-(k + 1) * total // weights[i]), i, k + 1))
-    return slots
+            release, deadline, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, i, k, release))
+        deadline, i, k, release = heapq.heappop(ready)
+        yield now, i, k, release, deadline
+        now += 1
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * total // weights[i], -(-(k + 2) * total // weights[i]), i, k + 1))
+
+
+def one_period(weights: list[int]) -> list[int]:
+    """Which source each of the sum(weights) slots of a period serves."""
+    return [i for _, i, *_ in fair_turns(weights, weights)]
 
 
-def tempered_weights(documents: DataFrame, power: float = 0.5, named: int = 200) -> dict[str, int]:
-    """Whole weights of the ``named`` largest sources, in proportion to their size to the given power.
+def tempered_weights(documents: DataFrame, power: float = 0.5) -> DataFrame:
+    """A whole weight for every source, null included, in proportion to its size to the given power: (source, weight).
 
-    A power of 1 keeps the natural mix and 0 makes all sources equal. Each weight is at least 1.
+    A power of 1 keeps the natural mix and 0 makes all sources equal.
     """
-    sizes = (documents.where(F.col("source").isNotNull()).groupBy("source")
-             .agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size"))
-             .orderBy(F.desc("size"), "source").limit(named).collect())
-    total = sum(size**power for _, size in sizes)
-    return {source: max(1, round(PERIOD * size**power / total)) for source, size in sizes}
+    size = F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)
+    return documents.groupBy("source").agg(F.ceil(1000 * F.pow(size, F.lit(power))).alias("weight"))
 
 
-def mix_sources(documents: DataFrame, weights: dict[str, int], other: int = 1,
+def mix_sources(documents: DataFrame, weights: DataFrame | dict[str, int], other: int = 1,
                 block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Place every document in the mixed order: (doc_id, source, block, release, deadline, slot, start).
 
     Reading by ``slot``, then ``start``, takes blocks of about ``block_chars`` characters from the sources in
-    proportion to ``weights`` (positive whole numbers). Sources that are null or have no weight share the
-    weight ``other``. ``start`` counts the characters before a document in its source; a document belongs to
-    the block in which it starts. Nothing is dropped or repeated: where a source has ended its slots stay
-    empty, and the others go on in proportion to each other. A null text has length 0.
+    proportion to ``weights`` (positive whole numbers, as a dict or a table (source, weight)). Each source without a
+    weight, null included, has the weight ``other``. ``start`` counts the characters before a document in its source;
+    a document belongs to the block in which it starts. Nothing is dropped or repeated: where a source has ended its
+    slots stay empty, and the others go on in proportion to each other. A null text has length 0.
     """
     spark = documents.sparkSession
-    names = [*weights, None]
-    shares = [*weights.values(), other]
-    places: list[list[int]] = [[] for _ in names]
-    for slot, i in enumerate(one_period(shares)):
-        places[i].append(slot)
-    plan = spark.createDataFrame(list(zip(range(len(names)), names, shares, places, strict=True)),
-                                 "class int, name string, share long, places array<long>")
-    known = F.broadcast(plan.where("name IS NOT NULL").select("class", "name"))  # one row per given weight
-    sized = settle(documents.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"))
-                   .join(known, F.col("source") == F.col("name"), "left")
-                   .select("doc_id", "source", "size", F.coalesce("class", F.lit(len(weights))).alias("class")),
+    if isinstance(weights, dict):
+        weights = spark.createDataFrame(list(weights.items()), "source string, weight long")
+    sized = settle(documents.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")),
                    "source-sizes")
-    total = sum(shares)
-    block = F.floor(F.col("start") / block_chars)
-    return (running_total(sized, "class", ["doc_id"], "size", "start")
-            .join(F.broadcast(plan.select("class", "share", "places")), "class")
-            .withColumn("block", block)
+    given = weights.select(F.col("source").alias("_given"), "weight")
+    sources = settle(
+        sized.groupBy("source").agg((F.floor(F.sum("size") / block_chars) + 1).alias("blocks"))
+        .join(given, F.col("source").eqNullSafe(F.col("_given")), "full")
+        .select(F.coalesce("source", "_given").alias("source"), F.coalesce("weight", F.lit(other)).cast("long").alias("weight"),
+                F.coalesce("blocks", F.lit(1)).alias("blocks")), "sources")
+    whole = sources.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    small = F.col("weight") * POOLED < whole
+    own = sources.where(~small).orderBy(F.desc("weight"), "source").collect()  # at most POOLED sources
+    blocks, weight = sources.where(small).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("blocks", "weight")]).first()
+    pools = max(1, min(-(-blocks // POOL_BLOCKS), POOLED * weight // max(1, whole)))
+    members = sources.where(small).withColumn("pool", F.pmod(F.xxhash64(F.lit("pool"), "source"), F.lit(pools)))
+    pooled = members.groupBy("pool").agg(F.sum("weight").alias("weight")).orderBy("pool").collect()
+
+    shares = [r.weight for r in [*own, *pooled]]
+    if whole > PERIOD:
+        shares = [max(1, round(PERIOD * w / whole)) for w in shares]
+    slots = _table(spark, ((i, k, slot) for slot, i, k, *_ in fair_turns(shares, shares)), "class int, nth long, place long")
+    placed = (running_total(sized, "source", ["doc_id"], "size", "start")
+              .withColumn("block", F.floor(F.col("start") / block_chars))
+              .join(_table(spark, ((r.source, i, shares[i]) for i, r in enumerate(own)), "_name string, _class int, _share long"),
+                    F.col("source").eqNullSafe(F.col("_name")), "left")
+              .withColumns({"_turn": F.col("block"), "_from": F.col("block"), "_to": F.col("block") + 1}))
+    if pooled:
+        classes = _table(spark, ((r.pool, i, shares[i]) for i, r in enumerate(pooled, len(own))), "pool long, class int, share long")
+        turns = settle(members.join(classes, "pool").select("class", "share", "source", "weight", "blocks")
+                       .groupBy("class").applyInArrow(_pool_turns, "_member string, _block long, class int, share long, "
+                                                      "turn long, from long, to long"), "pool-turns")
+        placed = placed.join(small_side(turns.withColumnsRenamed({c: f"pool_{c}" for c in turns.columns[2:]})),
+                             F.col("source").eqNullSafe(F.col("_member")) & (F.col("block") == F.col("_block")), "left")
+        placed = placed.withColumns({f"_{c}": F.coalesce(f"pool_{c}", f"_{c}") for c in turns.columns[2:]})
+    total = max(1, sum(shares))
+    return (placed.join(slots, (F.col("_class") == F.col("class")) & (F.col("_turn") % F.col("_share") == F.col("nth")))
             .select("doc_id", "source", "block",
-                    F.floor(F.col("block") * total / F.col("share")).alias("release"),
-                    F.ceil((F.col("block") + 1) * total / F.col("share")).alias("deadline"),
-                    (F.floor(F.col("block") / F.col("share")) * total
-                     + F.get("places", (F.col("block") % F.col("share")).cast("int"))).alias("slot"),
-                    "start"))
+                    F.floor(F.col("_from") * total / F.col("_share")).alias("release"),
+                    F.ceil(F.col("_to") * total / F.col("_share")).alias("deadline"),
+                    (F.floor(F.col("_turn") / F.col("_share")) * total + F.col("place")).alias("slot"), "start"))
+
+
+def _table(spark: SparkSession, rows: Iterator[tuple], schema: str) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(list(rows), schema))
+
+
+def _pool_turns(members: pa.Table) -> pa.Table:
+    """Which turn of its pool each block of the members has, and the turns between which it must come."""
+    members = members.sort_by("source")
+    names, weights, blocks = (members.column(c).to_pylist() for c in ("source", "weight", "blocks"))
+    turn, member, block, first, last = zip(*fair_turns(weights, blocks), strict=True)
+    same = lambda c: pa.array([members.column(c)[0].as_py()] * len(turn), members.schema.field(c).type)
+    return pa.table({"_member": pa.array([names[i] for i in member], pa.string()), "_block": pa.array(block, pa.int64()),
+                     "class": same("class"), "share": same("share"), "turn": pa.array(turn, pa.int64()),
+                     "from": pa.array(first, pa.int64()), "to": pa.array(last, pa.int64())})

@@ -147,6 +147,23 @@ def test_mix_places_all_documents_in_proportion(spark):
         assert abs(before["big"] - slot / 2) < 1 and abs(before["small"] - slot / 4) < 1
 
 
+def test_many_small_sources_take_turns(spark):
+    """A third of the text has no source; the rest is from 600 equal sources with three blocks each."""
+    rows = [(i, "a" * 100, f"s{i % 600}") for i in range(1800)] + [(2000 + i, "a" * 100, None) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mix_sources(docs, tempered_weights(docs), block_chars=100).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    assert all(r.release <= r.slot < r.deadline for r in found)
+    assert len({r.slot for r in found}) == len(found)
+    order = sorted(found, key=lambda r: r.slot)
+    assert {r.block for r in order if r.source and r.slot < 600} == {0}
+    share = 900**0.5 / (900**0.5 + 600 * 3**0.5)
+    for slot in range(100, 1800, 100):
+        assert abs(sum(r.source is None for r in order[:slot]) - slot * share) < 2
+    served = Counter(r.source for r in order[:1240] if r.source)
+    assert len(served) == 600 and max(served.values()) - min(served.values()) <= 1
+
+
 def test_mix_with_odd_rows(documents, empty, corpus):
     assert mix_sources(documents, tempered_weights(documents)).count() == len(corpus)
     assert mix_sources(empty, tempered_weights(empty)).collect() == []
