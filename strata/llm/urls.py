@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.llm.tables import settle, small_side
 
 ALLOW, BLOCK = "allow", "block"
-TRAINING_URLS = 20_000  # about as many labelled URLs are used for training
+TRAINING_URLS = 20_000  # about as many labelled URLs are used to fit the trees
 PRIOR = 5  # suffix statistics start from so many URLs with the overall share
 _SUFFIXES = ("suffix_1", "suffix_2", "suffix_3")
 _LEXICAL = ("url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_share", "entropy",
@@ -57,7 +57,11 @@ def lexical_features(df: DataFrame) -> DataFrame:
         count(F.col("path"), "/").alias("path_depth"), (count(url, "[0-9]") / size).alias("digit_share"),
         entropy.alias("entropy"), F.when(query == "", 0).otherwise(count(query, "&") + 1).alias("parameters"),
         count(F.col("host"), "-").alias("hyphens"), url.startswith("https:").cast("int").alias("secure"),
-        *[F.substring_index("host", ".", -i).alias(f"suffix_{i}") for i in (1, 2, 3)])
+        *_host_suffixes())
+
+
+def _host_suffixes() -> list[Column]:
+    return [F.substring_index("host", ".", -i).alias(name) for i, name in enumerate(_SUFFIXES, 1)]
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -65,7 +69,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 
     ``verdict`` is that of the longest fitting rule. Where none fits, ``rule`` is null and the trees decide:
     ``block`` if the score is at least 0.5. The trees learn from about ``TRAINING_URLS`` URLs that rules decide,
-    drawn by a hash of the URL, so a rerun gives the same verdicts. If the rules decide no URL, or all alike,
+    drawn by a hash of the URL, so a rerun gives the same verdicts; how often a host's URLs are blocked is counted on
+    all that rules decide. If the rules decide no URL, or all alike,
     there is nothing to learn: the score is the share of blocked ones, and 0 without any.
     """
     host, path = host_and_path(F.col("url"))
@@ -86,9 +91,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
 def _boosted(parsed: DataFrame, labelled: DataFrame, part: float, share: float) -> DataFrame:
     taken = F.pmod(F.xxhash64(F.lit("train"), "url"), F.lit(1_000_000)) < int(part * 1_000_000)
     training = settle(lexical_features(labelled.where(taken)).drop("matched"), "labelled-urls")
+    hosts = settle(labelled.select("label", *_host_suffixes()).groupBy(*_SUFFIXES)
+                   .agg(F.sum("label").alias("blocked"), F.count("*").alias("urls")), "labelled-hosts")
     suffixes = [small_side(settle(
-        training.groupBy(F.col(name).alias(f"_{name}"))
-        .agg(((F.sum("label") + PRIOR * share) / (F.count("*") + PRIOR)).alias(f"{name}_blocked")), "url-suffixes"))
+        hosts.groupBy(F.col(name).alias(f"_{name}"))
+        .agg(((F.sum("blocked") + PRIOR * share) / (F.sum("urls") + PRIOR)).alias(f"{name}_blocked")), "url-suffixes"))
         for name in _SUFFIXES]
 
     def features(df: DataFrame) -> DataFrame:

@@ -209,6 +209,15 @@ def test_url_rules_and_verdicts(spark):
     assert (found[500].verdict, found[501].verdict) == ("block", "allow")
 
 
+def test_hosts_outside_the_training_urls_are_known(spark, monkeypatch):
+    monkeypatch.setattr("strata.llm.urls.TRAINING_URLS", 200)
+    rows = [(i, f"https://x{1000 + i % 600}.com/{'de' if i % 2 else 'fr'}/{1000 + i}") for i in range(2400)]
+    rows += [(5000 + i, f"https://x{1000 + i}.com/at/{1000 + i}") for i in range(600)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
+    right = [found[5000 + i].verdict == ("block" if i % 2 else "allow") for i in range(600)]
+    assert found[5000].rule is None and np.mean(right) > 0.99
+
+
 def test_urls_without_examples(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id long, url string")
     assert judge_urls(pages, RULES).first().verdict == "allow"
