@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.contamination import find_contamination
 from strata.llm.fingerprints import fingerprint_edits
 from strata.llm.forest import near_duplicates
 from strata.llm.importance import importance_sample
@@ -87,3 +88,8 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, tried on versions of which half is replaced."""
     return fingerprint_edits(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is found in benchmark items, which training must not see."""
+    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

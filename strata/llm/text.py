@@ -28,15 +28,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _byte_tables(fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower-casing table, white-space table and a random 64-bit value per byte (0 for white space)."""
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     space = np.zeros(256, bool)
     space[[32, 9, 10, 11, 12, 13]] = True
     value = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-    value = value[lower]
+    if fold_case:
+        value = value[lower]
     value[space] = 0
     return lower, space, value
 
@@ -84,12 +85,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and the offsets of each text's words in that array."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the offsets of each text's words in that array; A-Z equal a-z if ``fold_case``."""
     starts = word_starts(data, offsets)
     bounds = np.searchsorted(starts, offsets)
     hashes = np.empty(len(starts), np.uint64)
-    value, (up, down) = _byte_tables()[2], _powers()
+    value, (up, down) = _byte_tables(fold_case)[2], _powers()
     i = 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(starts, starts[i] + _BLOCK, "right")) - 1)
