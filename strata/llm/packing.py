@@ -245,8 +245,14 @@ class TextCoder:
         return ids, begins[bounds]
 
 
+@lru_cache(maxsize=1)
+def text_coder(path: str) -> TextCoder:
+    """One coder for each Python worker process, so that its tasks share the words learned by earlier ones."""
+    return TextCoder(path)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int) -> Iterator[pa.RecordBatch]:
-    coder = TextCoder(tokenizer)
+    coder = text_coder(tokenizer)
     for batch in batches:
         for row, end, data, offsets in text_chunks(batch.column("text")):
             rows = []
