@@ -47,31 +47,38 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the buckets of a text's byte n-grams and each text's offsets; A-Z are lower-cased."""
-    low = data | ((data >= 65) & (data <= 90)).astype(np.uint8) << 5
-    code = low.astype(np.uint32)
-    rolled = code.copy()
+    """For each order, the buckets of the texts' byte n-grams and each text's offsets; A-Z are lower-cased.
+
+    A text is taken with a space before and after it, so even a single letter has n-grams; none spans two texts.
+    """
+    lengths = np.diff(offsets)
+    code = np.full(len(data) + 2 * len(lengths), ord(" "), np.uint32)
+    code[np.arange(len(data)) + np.repeat(2 * np.arange(len(lengths)) + 1, lengths)] = (
+        data | ((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
+    ends = np.cumsum(lengths + 2)
+    inside, rolled = np.ones(len(code), bool), code.copy()
     for n in range(2, max(ORDERS) + 1):
         if len(code) < n:
             break
         rolled = rolled[:-1] * np.uint32(257) + code[n - 1:]
+        inside[ends - n + 1] = False  # an n-gram from here on would run into the next text
         if n in ORDERS:
             hashed = (rolled * np.uint32(2654435761) + np.uint32(n)) >> np.uint32(32 - 15)
-            ends = np.minimum(offsets, len(hashed))  # grams across two texts are few and count for the first
-            yield hashed, ends
+            yield hashed[inside[:len(rolled)]], np.concatenate([[0], np.cumsum(np.maximum(lengths + 3 - n, 0))])
 
 
 def train(texts: list[str], labels: list[str], seed: int = 11, epochs: int = 8, excerpt: int = 400) -> LanguageModel:
-    """Fit embeddings and layer on n-grams drawn from all over the texts; a fifth of the texts calibrates the scores."""
+    """Fit embeddings and layer; a fifth of the texts calibrates the scores.
+
+    Every step draws new n-grams from all over each whole text.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     label = np.array([languages.index(x) for x in labels])
     grams = []
     for text in texts:
         data = np.frombuffer(text.encode(), np.uint8)
-        parts = [g for g, _ in subwords(data, np.array([0, len(data)]))]
-        every = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-        grams.append(rng.choice(every, 10 * excerpt) if len(every) else every)
+        grams.append(np.concatenate([g for g, _ in subwords(data, np.array([0, len(data)]))]).astype(np.uint16))
     usable = np.array([i for i in rng.permutation(len(texts)) if len(grams[i])], int)
     kept, learned = usable[:len(usable) // 5], usable[len(usable) // 5:]
     embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.fingerprints import fingerprint_edits
 from strata.llm.importance import importance_sample, kth_largest
-from strata.llm.language import identify_languages
+from strata.llm.language import identify_languages, train
 from strata.llm.lines import drop_site_boilerplate
 from strata.llm.mixing import mix_sources, one_period, tempered_weights
 from strata.llm.packing import fullest, pack_documents, pack_in_order, plan_sequences
@@ -262,6 +262,21 @@ def test_language_of_held_out_texts(spark):
     assert [found[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3
 
 
+def test_language_depends_on_the_text_alone():
+    """A batch gives the answers of its texts taken one by one, in any order, down to a single letter."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdé ", k=rng.choice([0, 1, 2, 3, 9, 300]))) for _ in range(200)]
+    model = train([t for t in texts if t] * 2, ["xx" if "é" in t else "yy" for t in texts if t] * 2)
+
+    def scores(batch):
+        data = [t.encode() for t in batch]
+        return model.scores(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+
+    alone = np.concatenate([scores([t]) for t in texts])
+    assert np.allclose(scores(texts), alone) and np.allclose(scores(texts[::-1]), alone[::-1])
+    assert scores(["é"])[0, 0] > 0.5 > scores(["a"])[0, 0]
+
+
 def test_language_with_odd_rows(documents, empty, corpus):
     assert {r.lang_pred for r in identify_languages(documents, F.lit(True)).collect()} == {"aa", "und"}
     assert {r.lang_pred for r in identify_languages(documents, F.lit(False)).collect()} == {"und"}
