@@ -7,8 +7,6 @@ time) and ``_fivetran_deleted``, a soft-delete flag stored as tinyint or boolean
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,18 +54,3 @@ def operation_code(flag: str | Column | None = SOFT_DELETE, change_type: str | C
     for cond, value in branches:
         code = F.when(cond, F.lit(value)) if code is None else code.when(cond, F.lit(value))
     return code
-
-
-def all_equal_null_safe(columns: Iterable[str], left: str, right: str) -> Column:
-    """``left.c <=> right.c`` for every column: equal values or both NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
-def any_null(columns: Iterable[str]) -> Column:
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond

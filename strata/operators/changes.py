@@ -79,13 +79,6 @@ def classify(changes: DataFrame, flag: str | None = SOFT_DELETE, into: str = OPE
     return changes.withColumn(into, operation_code(flag))
 
 
-def mark_deleting(changes: DataFrame, flag: str | None = SOFT_DELETE, into: str = "_deleting") -> DataFrame:
-    """Add a boolean column telling whether each change removes its key (hard or soft delete)."""
-    if flag is not None and flag not in changes.columns:
-        flag = None
-    return changes.withColumn(into, deleting(flag))
-
-
 def silver_operation(changes: DataFrame, flag: str | None = SOFT_DELETE, into: str = OPERATION) -> DataFrame:
     """The operation as silver layers carry it: the long change type, or 'delete' when the change deletes
     (a hard delete or a set soft-delete flag)."""

@@ -21,7 +21,7 @@ from strata.functions.flags import (
     OPERATION,
     SOFT_DELETE,
 )
-from strata.operators.changes import latest_change, silver_operation
+from strata.operators.changes import earliest_preimage, latest_change, silver_operation, vanished_values
 from strata.operators.merge import Delete, Insert, Update, check_merge_type, merge
 
 FLAG = "flag"
@@ -38,11 +38,25 @@ def stage_changes(feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_
     return latest.drop(*[c for c in drop if c in latest.columns])
 
 
+def stage_preimages(feed: DataFrame, keys: Sequence[str], watched: Sequence[str] | None = None) -> DataFrame:
+    """Stage rows of the state each key had before its first update in a batch (the version is that update's).
+
+    With ``watched`` columns only pre-images count whose values of these are in no post-image of the batch.
+    """
+    before = feed
+    if watched:
+        gone = vanished_values(feed, watched).select(*[F.col(c).alias(f"__gone_{c}") for c in watched])
+        before = feed.join(gone, [F.col(c).eqNullSafe(F.col(f"__gone_{c}")) for c in watched], "left_semi")
+    first = earliest_preimage(before, keys)
+    return first.drop(*[c for c in (*CONNECTOR_COLUMNS, "_change_type", COMMIT_TIMESTAMP) if c in first.columns])
+
+
 def upsert_stage(stage: DataFrame | None, batch_rows: DataFrame, keys: Sequence[str],
-                 merge_type: str = "update_insert") -> DataFrame:
+                 merge_type: str = "update_insert", order_by: str | None = None) -> DataFrame:
     """Fold a batch of stage rows into the stage by update or insert only, so a delete stays as a stage row.
 
-    Only the ``update_insert`` merge type fits a stage; an empty batch leaves the stage as it is.
+    Only the ``update_insert`` merge type fits a stage; an empty batch leaves the stage as it is. With ``order_by`` a
+    stage row is only replaced by one that is not lower there.
     """
     check_merge_type(merge_type)
     if merge_type != "update_insert":
@@ -51,7 +65,8 @@ def upsert_stage(stage: DataFrame | None, batch_rows: DataFrame, keys: Sequence[
         return batch_rows
     if batch_rows.isEmpty():
         return stage
-    return merge(stage, batch_rows, keys, matched=[Update()], not_matched=[Insert()])
+    newer = f"s.{order_by} >= t.{order_by}" if order_by else None
+    return merge(stage, batch_rows, keys, matched=[Update(newer)], not_matched=[Insert()])
 
 
 def flag_partners(stage: DataFrame, partner: DataFrame, on: Sequence[str],

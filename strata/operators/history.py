@@ -25,7 +25,7 @@ from strata.functions.flags import (
     COMMIT_VERSION,
     FEED_CONTROL_COLUMNS,
 )
-from strata.operators.keys import number_new_rows
+from strata.operators.keys import issue_numbers
 from strata.sources.feeds import drop_preimages
 
 START_AT = "__START_AT"
@@ -39,10 +39,6 @@ _TB = "__tb"
 _DEL = "__deleting"
 
 
-def _keys_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> list[Column]:
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def _blocked(df: DataFrame, keys: Sequence[str], version: str, block_size: int) -> DataFrame:
     """Add the version block and hash-partition on (key, block): every later step of a sequence reuses this
     one shuffle, and a hot key is spread over as many tasks as it has blocks."""
@@ -55,11 +51,14 @@ def _next_in_blocks(blocked: DataFrame, keys: Sequence[str], version: str, tiebr
     inner = (blocked.withColumn("__has_next", F.lead(F.lit(True)).over(w))
              .withColumn("__next_in_block", F.lead(F.col(value)).over(w))
              .withColumn("__first_in_block", F.lag(F.lit(True)).over(w).isNull()))
-    # One row per (key, block): its first value, and the first value of the key's next block.
+    # The first value of a key's next block, for the few keys that have several. Plain equality lets the join use the
+    # partitioning that the rows have, so wide rows are shuffled once.
     heads = inner.where(F.col("__first_in_block")).select(*keys, _BLK, F.col(value).alias("__head"))
-    heads = heads.withColumn("__next_head", F.lead("__head").over(Window.partitionBy(*keys).orderBy(_BLK)))
-    heads = heads.select(*[F.col(k).alias(f"__h_{k}") for k in keys], F.col(_BLK).alias("__h_blk"), "__next_head")
-    cond = [inner[k].eqNullSafe(heads[f"__h_{k}"]) for k in keys] + [inner[_BLK] == heads["__h_blk"]]
+    by_block = Window.partitionBy(*keys).orderBy(_BLK)
+    heads = heads.withColumns({"__next_head": F.lead("__head").over(by_block), "__more": F.lead(F.lit(True)).over(by_block)})
+    heads = heads.where(F.col("__more")).select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys], F.col(_BLK).alias("__h_blk"), "__next_head")
+    cond = [inner[k] == heads[f"__h_{k}"] for k in keys] + [inner[_BLK] == heads["__h_blk"]]
     joined = inner.join(heads, cond, "left")
     nxt = F.when(F.col("__has_next").isNotNull(), F.col("__next_in_block")).otherwise(F.col("__next_head"))
     return joined.withColumn(into, nxt).drop(*[f"__h_{k}" for k in keys], "__h_blk", "__next_head",
@@ -120,8 +119,24 @@ def scd2(changes: DataFrame, keys: Sequence[str], deletes: Column, version: str
          sk_start_after: int = 0, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Full type-2 history of a feed with a distinct surrogate ``sk`` (>= 1) per version."""
     versions = build_versions(changes, keys, deletes, version, time, except_columns, block_size)
-    numbered = number_new_rows(versions, sk_start_after, SK)
-    return numbered.select(SK, *[c for c in versions.columns])
+    numbered, _ = issue_numbers(versions, sk_start_after, SK)
+    return numbered.select(SK, *versions.columns)
+
+
+def carry_surrogates(versions: DataFrame, previous: DataFrame | None, keys: Sequence[str], issued: int) -> tuple[DataFrame, int]:
+    """Number rebuilt versions: one that ``previous`` holds keeps its ``sk``, the others get numbers above ``issued``.
+
+    Returns the versions, ``sk`` first, and the new high-water mark.
+    """
+    if previous is None:
+        carried = versions.withColumn(SK, F.lit(None).cast("bigint"))
+    else:
+        by = [*keys, START_VERSION]
+        old = previous.select(*[F.col(c).alias(f"__old_{c}") for c in (*by, SK)])
+        carried = (versions.join(old, [versions[c] == old[f"__old_{c}"] for c in by], "left")
+                   .select(*versions.columns, F.col(f"__old_{SK}").alias(SK)))
+    numbered, issued = issue_numbers(carried, issued, SK)
+    return numbered.select(SK, *versions.columns), issued
 
 
 def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: DataFrame, keys: Sequence[str],
@@ -143,21 +158,7 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
     touched = batch_rows.select(*keys).dropDuplicates()
     touched_log = full_log.join(touched, keys, "left_semi")
     rebuilt = build_versions(touched_log, keys, deletes, version, time, except_columns, block_size)
-    if history is None:
-        kept = None
-        carried = rebuilt.withColumn(SK, F.lit(None).cast("bigint"))
-    else:
-        old = history.join(touched, keys, "left_semi").select(*keys, START_VERSION, F.col(SK).alias("__old_sk"))
-        cond = _keys_match(rebuilt, old, keys) + [rebuilt[START_VERSION] == old[START_VERSION]]
-        carried = rebuilt.join(old, cond, "left").select(rebuilt["*"], F.col("__old_sk").alias(SK))
-        kept = history.join(touched, keys, "left_anti")
-    # The rebuilt versions feed both the kept surrogates and the new ones; one reliable checkpoint builds
-    # them once.
-    carried = carried.checkpoint(eager=True)
-    fresh = number_new_rows(carried.where(F.col(SK).isNull()).drop(SK), high_water, SK)
-    cols = [SK] + [c for c in rebuilt.columns]
-    new_history = carried.where(F.col(SK).isNotNull()).select(*cols).unionByName(fresh.select(*cols))
-    if kept is not None:
-        new_history = kept.select(*cols).unionByName(new_history)
-    top = fresh.agg(F.max(SK)).first()[0]
-    return new_history, full_log, max(high_water, top or 0)
+    new_history, issued = carry_surrogates(rebuilt, history, keys, high_water)
+    if history is not None:
+        new_history = history.join(touched, keys, "left_anti").select(*new_history.columns).unionByName(new_history)
+    return new_history, full_log, issued

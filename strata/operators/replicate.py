@@ -27,6 +27,7 @@ from strata.functions.flags import (
     operation_code,
 )
 from strata.operators.changes import latest_change
+from strata.operators.keys import issue_numbers
 from strata.operators.merge import Delete, Insert, Update, plan_merge
 from strata.sources.feeds import snapshot_as_feed, validate_feed
 
@@ -59,11 +60,6 @@ def prepare_changes(feed: DataFrame, keys: Sequence[str], flag: str | None = SOF
     return out
 
 
-def empty_target(prepared: DataFrame) -> DataFrame:
-    """A first load starts from an empty table with the schema derived from the feed."""
-    return prepared.drop(_DELETING).limit(0)
-
-
 def apply_changes(target: DataFrame | None, feed: DataFrame, keys: Sequence[str], flag: str | None = SOFT_DELETE,
                   keep_flag: bool = False, stamp: Column | None = None, stamp_column: str = BRONZE_STAMP,
                   settle_ties: bool = False) -> DataFrame:
@@ -77,14 +73,34 @@ def apply_changes(target: DataFrame | None, feed: DataFrame, keys: Sequence[str]
     return plan_apply(target, source, keys).result()
 
 
-def plan_apply(target: DataFrame, source: DataFrame, keys: Sequence[str]):
+def plan_apply(target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()):
     """The apply-changes merge of a prepared source (see ``prepare_changes``) into ``target``: a matched
-    deleting change removes the row, any other match overwrites it, an unmatched live change is inserted."""
+    deleting change removes the row, any other match overwrites it (but for the columns in ``keep``), an
+    unmatched live change is inserted."""
     deleting_row = F.col(f"s.{_DELETING}")
-    return plan_merge(target, source, keys, matched=[Delete(deleting_row), Update()],
+    return plan_merge(target, source, keys, matched=[Delete(deleting_row), Update(set={c: f"t.`{c}`" for c in keep})],
                       not_matched=[Insert(~deleting_row)])
 
 
+def apply_numbered(target: DataFrame | None, feed: DataFrame, keys: Sequence[str], surrogate: str, issued: int,
+                   flag: str | None = SOFT_DELETE, stamp: Column | None = None) -> tuple[DataFrame, int]:
+    """Apply a batch as ``apply_changes`` does and fill the column ``surrogate`` of the rows it inserts.
+
+    A row keeps its number until it is deleted; numbers above ``issued`` go to new rows, also to a key that comes back
+    after its row was deleted. Returns the new target and the new high-water mark. Only keys are looked up to find the
+    new rows, so the target's other columns are read once.
+    """
+    source = prepare_changes(feed, keys, flag, False, stamp)
+    new = source.where(~F.col(_DELETING)).select(*keys)
+    if target is not None:
+        new = new.join(target.select(*keys), list(keys), "left_anti")
+    numbers, issued = issue_numbers(new, issued, surrogate)
+    source = source.join(numbers, list(keys), "left").select(*keys, surrogate, *[c for c in source.columns if c not in keys])
+    if target is None:
+        return source.where(~F.col(_DELETING)).drop(_DELETING), issued
+    return plan_apply(target, source, keys, keep=[surrogate]).result(), issued
+
+
 APPLIED_VERSION = "_applied_version"
 TOMBSTONE = "_tombstone"
 
@@ -125,16 +141,6 @@ def tag_source(df: DataFrame, catalog: str, schema_column: str = "source_schema"
     return tagged.select(into, *rest)
 
 
-def fan_in(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Pool several tenants' tagged change rows; columns a tenant lacks become NULL."""
-    if not feeds:
-        raise ValueError("fan_in needs at least one feed")
-    pooled = feeds[0]
-    for f in feeds[1:]:
-        pooled = pooled.unionByName(f, allowMissingColumns=True)
-    return pooled
-
-
 def purge_orphans(target: DataFrame, raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the target rows whose key still exists in ``raw`` (any flag); plain equality, so NULL keys go."""
     return target.join(raw.select(*keys), list(keys), "left_semi")
@@ -143,10 +149,9 @@ def purge_orphans(target: DataFrame, raw: DataFrame, keys: Sequence[str]) -> Dat
 def purge_tenant_orphans(target: DataFrame, raw: DataFrame, keys: Sequence[str], tenant_column: str,
                          tenant: str) -> DataFrame:
     """Purge orphans of one tenant only; every other tenant's rows stay exactly as they are."""
-    mine = F.col(tenant_column) == F.lit(tenant)
-    others = target.where(~F.coalesce(mine, F.lit(False)))
-    own = purge_orphans(target.where(mine), raw.where(mine), keys)
-    return others.unionByName(own)
+    mine = F.coalesce(F.col(tenant_column) == F.lit(tenant), F.lit(False))
+    present = raw.where(mine).select(*keys).dropDuplicates().withColumn("__present", F.lit(True))
+    return target.join(present, list(keys), "left").where(~mine | F.col("__present")).select(*target.columns)
 
 
 def resync(target: DataFrame, snapshot: DataFrame, keys: Sequence[str], tenant_column: str,
@@ -154,16 +159,16 @@ def resync(target: DataFrame, snapshot: DataFrame, keys: Sequence[str], tenant_c
            clock: Column | None = None) -> DataFrame:
     """Repair a replica after its source was reloaded wholesale.
 
-    For each tenant present in the snapshot, replica keys absent from its snapshot are purged; then every
-    snapshot row is replayed once as an insert change (a set flag removes its key). Tenants absent from the
-    snapshot keep their rows untouched.
+    Every snapshot row is replayed once as an insert change (a set flag removes its key), and rows of the snapshot's
+    tenants whose key it lacks are purged: what remains of these tenants is what the replay inserts. Tenants absent
+    from the snapshot keep their rows untouched. Columns that only the replica has stay with their keys.
     """
-    tenants = snapshot.select(tenant_column).dropDuplicates()
-    untouched = target.join(tenants, [tenant_column], "left_anti")
-    covered = purge_orphans(target, snapshot, keys)
-    purged = untouched.unionByName(covered)
-    replay = snapshot_as_feed(snapshot, clock)
-    return apply_changes(purged, replay, keys, flag, False, stamp, stamp_column)
+    replayed = apply_changes(None, snapshot_as_feed(snapshot, clock), keys, flag, False, stamp, stamp_column)
+    own = [c for c in target.columns if c not in replayed.columns]
+    if own:
+        replayed = replayed.join(target.select(*keys, *own), list(keys), "left")
+    untouched = target.join(snapshot.select(tenant_column).dropDuplicates(), [tenant_column], "left_anti")
+    return untouched.select(*target.columns).unionByName(replayed, allowMissingColumns=True)
 
 
 def key_first_layout(raw: DataFrame, primary_keys: Sequence[str], foreign_keys: Sequence[str] = (),

@@ -3,6 +3,8 @@ key-by-key drift check between replica and raw."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +51,19 @@ FROM (SELECT DISTINCT source_catalog, nome_schema, nome_table, qtd_raw, qtd_bron
 """
 
 
-def append_audit_history(spark: SparkSession, reports: DataFrame, history_path: str) -> DataFrame:
-    """Append this run's integrity rows to the audit history (never overwriting) and return the history."""
+def append_audit_history(spark: SparkSession, reports: Sequence[DataFrame], history_path: str) -> DataFrame:
+    """Append this run's rows of all integrity tables to the audit history (never overwriting) and return the history."""
     au.audit_rows(reports, run_clock()).write.mode("append").parquet(history_path)
     return spark.read.parquet(history_path)
 
 
-def audit_history(spark: SparkSession, root: str) -> DataFrame:
-    """The audit history after appending every bronze catalog's integrity rows once."""
-    path = f"{run_folder(spark, 'audit_history')}/history"
-    return append_audit_history(spark, read_table(spark, root, "integrity_reports"), path)
+def audit_history(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """The audit history after appending every bronze catalog's integrity rows.
+
+    ``history_path`` names the history that all runs share; without it this run starts a new one.
+    """
+    path = history_path or f"{run_folder(spark, 'audit_history')}/history"
+    return append_audit_history(spark, [read_table(spark, root, "integrity_reports")], path)
 
 
 def replica_drift_check(spark: SparkSession, root: str) -> DataFrame:

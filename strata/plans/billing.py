@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.flags import COMMIT_TIMESTAMP, SOFT_DELETE
 from strata.operators.replicate import replicate
 from strata.sources.feeds import validate_feed
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
+from strata.streaming.streams import replicate_stream
 
 INVOICE_KEYS = ["source_schema", "invoice_id"]
 PARTY_KEYS = ["source_schema", "party_id"]
@@ -47,17 +48,22 @@ def run_clock() -> Column:
     return F.current_timestamp()
 
 
+def started_now() -> Column:
+    """The present time as a constant, for runs that write in several steps."""
+    return F.lit(datetime.now(timezone.utc))
+
+
 def feed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A feed table, validated on entry against its key."""
     return validate_feed(read_table(spark, root, table), FEED_KEYS[table])
 
 
-def applicable(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key columns are all present; a row with a NULL key column cannot be applied."""
+def has_key(keys: list[str]) -> Column:
+    """Whether all key columns are present; a row with a NULL key column cannot be applied."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return df.where(cond)
+    return cond
 
 
 def utc_date(moment: Column) -> Column:
@@ -101,7 +107,22 @@ def party_replica(spark: SparkSession, root: str, before: Column | None = None,
 
 def line_feed(spark: SparkSession, root: str) -> DataFrame:
     """The invoice-line feed without rows whose key has a NULL column (they are never applied)."""
-    return applicable(feed(spark, root, "line_changes"), LINE_KEYS)
+    return feed(spark, root, "line_changes").where(has_key(LINE_KEYS))
+
+
+def bronze_table(spark: SparkSession, root: str, table: str, folder: str, keys: list[str] | None = None,
+                 where: Column | None = None, name: str | None = None, stamp: Column | None = None) -> DataFrame:
+    """Replicate a feed table into ``folder`` by a stream that catches up and stops, and return the replica.
+
+    Each tenant has a bronze table of its own below ``<folder>/<name>``. A later run with the same folder goes on from
+    the stream's checkpoint. ``where`` limits the changes taken.
+    """
+    keys, name, source = keys or FEED_KEYS[table], name or table, feed(spark, root, table)
+    wanted = has_key(keys) if where is None else has_key(keys) & where
+    replica = replicate_stream(spark, table_path(root, table), source.schema, keys, f"{folder}/{name}",
+                               f"{folder}/{name}-progress", tenant_column="source_schema", where=wanted,
+                               settle_ties=table == "line_changes", stamp=started_now() if stamp is None else stamp).read()
+    return replica if replica is not None else replicate(source.limit(0), keys, stamp=run_clock())
 
 
 def live_raw(raw: DataFrame, flag: str = SOFT_DELETE) -> DataFrame:

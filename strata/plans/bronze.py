@@ -7,6 +7,8 @@ compare.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,31 +24,32 @@ from strata.operators.replicate import (
     purge_orphans,
     purge_tenant_orphans,
     replicate,
-    resync,
     visible,
 )
 from strata.plans.billing import (
     INVOICE_COLUMNS,
     INVOICE_KEYS,
     INVOICE_PAYLOAD,
-    LINE_KEYS,
     PARTY_KEYS,
-    SETTLE_LINE_TIES,
+    bronze_table,
     committed_before,
     committed_from,
     feed,
     invoice_replica,
-    line_feed,
     live_raw,
     party_replica,
     run_clock,
+    started_now,
     utc,
 )
 from strata.sources.catalog import table_keys
 from strata.sources.feeds import drop_preimages as drop_preimage_rows
 from strata.sources.feeds import from_version
 from strata.sources.feeds import snapshot_as_feed as as_feed
-from strata.sources.tables import read_table
+from strata.session import run_folder
+from strata.sources.tables import read_table, table_path
+from strata.streaming import recovery
+from strata.streaming.sink import HighWaterMark, TenantVersionedTable, VersionedTable
 
 # Shared SQL: each invoice key's latest change, pre-images ignored, highest version first, and within a
 # version an insert or post-image before a delete.
@@ -65,15 +68,34 @@ FROM ({LATEST_INVOICE_CHANGE_SQL}) WHERE NOT {INVOICE_DELETES_SQL}
 """
 
 
-def replicate_table(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze replica of each tenant's invoice table, all tenants in one plan keyed by tenant and id."""
-    return invoice_replica(spark, root, stamp=run_clock())
+def replicate_table(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Bronze replica of each tenant's invoice table, kept up by one stream over all tenants' changes.
+
+    ``state`` names the folder that holds tables and progress; a later run with the same folder takes up the changes
+    since. Without it the run starts afresh.
+    """
+    return bronze_table(spark, root, "invoice_changes", state or run_folder(spark, "replicate_table"))
+
+
+def replicate_composite_key(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Bronze replica of the invoice-line tables, keyed by (tenant, invoice, line); a true flag deletes.
+
+    Rows without a line number are not applied. ``state`` as in ``replicate_table``.
+    """
+    return bronze_table(spark, root, "line_changes", state or run_folder(spark, "replicate_composite_key"))
+
 
+RELOADED_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)  # when the raw invoice tables were loaded anew
 
-def replicate_composite_key(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze replica of the invoice-line tables, keyed by (tenant, invoice, line); a true flag deletes."""
-    return replicate(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, stamp=run_clock(),
-                     settle_ties=SETTLE_LINE_TIES)
+
+def replicate_through_reload(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The invoice replica, carried across the reload of its source: repaired once from the raw tables, then kept up with
+    the changes since. ``state`` as in ``replicate_table``."""
+    folder = state or run_folder(spark, "replicate_through_reload")
+    table = recovery.replicate_through_reload(
+        spark, table_path(root, "invoice_changes"), feed(spark, root, "invoice_changes").schema, INVOICE_KEYS,
+        read_table(spark, root, "invoice_raw"), RELOADED_AT, folder, "source_schema", stamp=started_now())
+    return table.read()
 
 
 def drop_preimages(spark: SparkSession, root: str) -> DataFrame:
@@ -281,18 +303,24 @@ def purge_tenant_orphans_job(spark: SparkSession, root: str, tenant: str = "erp_
 
 
 def resync_after_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Repair the invoice replica after a wholesale reload of the raw tables: purge, then replay once."""
-    clock = run_clock()
-    replica = invoice_replica(spark, root, stamp=clock)
-    return resync(replica, read_table(spark, root, "invoice_raw"), INVOICE_KEYS, "source_schema",
-                  SOFT_DELETE, stamp=clock, clock=clock)
+    """Repair the bronze invoice replica after a wholesale reload of the raw tables: purge, then replay once.
+
+    The repaired table has a location of its own, from which a stream with a fresh checkpoint can go on.
+    """
+    folder, clock = run_folder(spark, "resync_after_reload"), started_now()
+    bronze_table(spark, root, "invoice_changes", folder, stamp=clock)
+    damaged = TenantVersionedTable(spark, f"{folder}/invoice_changes", "source_schema")
+    return recovery.resync_into(spark, damaged, read_table(spark, root, "invoice_raw"), INVOICE_KEYS, "source_schema",
+                                f"{folder}/repaired", stamp=clock).read()
+
 
+def adopt_source_without_feed(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Replica of raw invoice tables that expose no feed: the first snapshot loads as inserts.
 
-def adopt_source_without_feed(spark: SparkSession, root: str) -> DataFrame:
-    """First load of raw invoice tables that expose no feed: the snapshot, as inserts, becomes the replica."""
-    clock = run_clock()
-    return replicate(as_feed(read_table(spark, root, "invoice_raw"), clock), INVOICE_KEYS, SOFT_DELETE,
-                     stamp=clock)
+    A later run with the same ``state`` folder applies only what differs in the snapshot it finds.
+    """
+    replica = VersionedTable(spark, state or run_folder(spark, "adopt_source_without_feed"))
+    return recovery.adopt_snapshot(replica, read_table(spark, root, "invoice_raw"), INVOICE_KEYS, INVOICE_PAYLOAD)
 
 
 def key_first_layout_job(spark: SparkSession, root: str, catalog: str = "raw") -> DataFrame:
@@ -304,11 +332,14 @@ def key_first_layout_job(spark: SparkSession, root: str, catalog: str = "raw") -
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Surrogate keys of live invoices over two runs: keys numbered in the first run keep their number, new
     keys get numbers above every number issued before."""
-    first = invoice_replica(spark, root, before=utc(2026, 4, 1)).select(*INVOICE_KEYS)
-    mapping, issued = assign_surrogate_keys(first, INVOICE_KEYS)
-    second = invoice_replica(spark, root).select(*INVOICE_KEYS)
-    mapping2, _ = assign_surrogate_keys(second, INVOICE_KEYS, previous=mapping, issued_high_water=issued)
-    return mapping2
+    folder = run_folder(spark, "surrogate_keys")
+    table, marks = VersionedTable(spark, f"{folder}/mapping"), HighWaterMark(spark, f"{folder}/issued")
+    for run, before in enumerate((utc(2026, 4, 1), None)):
+        live = invoice_replica(spark, root, before=before)
+        mapping, issued = assign_surrogate_keys(live, INVOICE_KEYS, previous=table.read(), issued=marks.read())
+        marks.write(issued, run)
+        table.write(mapping, run)
+    return table.read()
 
 
 def live_invoices_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -396,6 +427,17 @@ WHERE r.source_schema NOT IN (SELECT source_schema FROM invoice_raw)
 UNION ALL
 {ADOPT_SOURCE_WITHOUT_FEED_SQL}
 """
+# Before the reload the feed, at the reload the snapshot, and from then on the latest change of each key since.
+REPLICATE_THROUGH_RELOAD_SQL = f"""
+WITH later AS ({_FROM_APRIL_LATEST_SQL}),
+repaired AS (
+  SELECT * FROM ({_BEFORE_APRIL_REPLICA_SQL}) WHERE source_schema NOT IN (SELECT source_schema FROM invoice_raw)
+  UNION ALL
+  {ADOPT_SOURCE_WITHOUT_FEED_SQL})
+SELECT * FROM repaired ANTI JOIN later USING (source_schema, invoice_id)
+UNION ALL
+SELECT {_S}, CASE s._change_type WHEN 'insert' THEN 'I' ELSE 'U' END FROM later s WHERE NOT s.deleting
+"""
 REPLICATE_COMPOSITE_KEY_SQL = """
 SELECT source_schema, invoice_id, line_no, sku, description, qty, unit_price, discount_pct,
        CASE _change_type WHEN 'insert' THEN 'I' ELSE 'U' END AS _operation

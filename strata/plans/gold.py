@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, SOFT_DELETE, deleting
 from strata.operators.asof import valid_versions
 from strata.operators.changes import latest_change
-from strata.operators.history import END_AT, SK, START_AT, START_VERSION, history_rows, scd2, scd2_apply_batch
+from strata.operators.history import END_AT, SK, START_AT, START_VERSION, build_versions, carry_surrogates, scd2
 from strata.plans.billing import INVOICE_COLUMNS, INVOICE_KEYS, PARTY_KEYS, feed, month_batch
 from strata.session import run_folder
 from strata.sources.feeds import from_version
-from strata.streaming.sink import materialize
+from strata.streaming.history import HistoryTable
+from strata.streaming.sink import HighWaterMark, VersionedTable
 
 HISTORY_TAIL = ["_fivetran_synced", "_fivetran_deleted", START_AT, END_AT, START_VERSION]
 INVOICE_HISTORY_COLUMNS = [SK] + INVOICE_COLUMNS + HISTORY_TAIL
@@ -37,24 +38,28 @@ def scd2_history(spark: SparkSession, root: str) -> DataFrame:
         *INVOICE_HISTORY_COLUMNS)
 
 
-def gold_party_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The gold type-2 party dimension from the party feed starting at version 1."""
-    changes = from_version(feed(spark, root, "party_changes"), 1)
-    return scd2(changes, PARTY_KEYS, party_deletes()).select(*PARTY_DIMENSION_COLUMNS)
+def gold_party_dimension(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The gold type-2 party dimension from the party feed starting at version 1.
+
+    ``state`` names the folder of the stored dimension. A run opens it, keeps the ``sk`` of every version it holds, and
+    writes the next state beside it. Without ``state`` the run starts a new one.
+    """
+    folder = state or run_folder(spark, "gold_party_dimension")
+    table, marks = VersionedTable(spark, f"{folder}/dimension"), HighWaterMark(spark, f"{folder}/issued")
+    versions = build_versions(from_version(feed(spark, root, "party_changes"), 1), PARTY_KEYS, party_deletes())
+    dimension, issued = carry_surrogates(versions, table.read(), PARTY_KEYS, marks.read())
+    run = table.next_version()
+    marks.write(issued, run)
+    return table.write(dimension.select(*PARTY_DIMENSION_COLUMNS), run)
 
 
 def incremental_history(spark: SparkSession, batches: list[DataFrame], keys: list[str], deletes,
                         folder: str) -> DataFrame:
-    """Fold batches into a history one at a time. The history is materialized after each batch; the change
-    log is append-only, one part per batch, so each batch writes only its own rows."""
-    history = log = None
-    high = 0
+    """Fold batches into a stored history one at a time; each rewrites only the key buckets it touches."""
+    history = HistoryTable(spark, folder, keys, deletes)
     for i, batch in enumerate(batches):
-        history, _, high = scd2_apply_batch(history, log, batch, keys, deletes, high)
-        history = materialize(history, f"{folder}/history/{i}")
-        history_rows(batch).write.mode("overwrite").parquet(f"{folder}/log/part={i}")
-        log = spark.read.parquet(f"{folder}/log").drop("part")
-    return history
+        history.apply(batch, i)
+    return history.read()
 
 
 def scd2_incremental(spark: SparkSession, root: str, n_batches: int = 5) -> DataFrame:

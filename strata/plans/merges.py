@@ -72,7 +72,7 @@ def merge_full_sync(spark: SparkSession, root: str) -> DataFrame:
     """Make the whole-feed replica follow the raw snapshot: update, insert, and delete keys the raw lacks.
     A soft-deleted raw row neither updates nor inserts, and leaves a matched row as it is."""
     target = invoice_replica(spark, root).select(*INVOICE_COLUMNS)
-    raw = read_table(spark, root, "invoice_raw").dropDuplicates()
+    raw = read_table(spark, root, "invoice_raw").dropDuplicates(INVOICE_KEYS)  # rows of one key are copies
     source = raw.select(*INVOICE_COLUMNS, F.coalesce(F.col(SOFT_DELETE).cast("boolean"), F.lit(False))
                         .alias("__deleting"))
     return mg.merge_full_sync(target, source, INVOICE_KEYS, update_condition=f"NOT {_DEL}",

@@ -76,10 +76,10 @@ ORDER BY versions DESC, source_schema, invoice_id LIMIT 10
 
 
 def duplicate_change_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice change rows delivered more than once (equal in every column, NULL equal to NULL)."""
-    f = feed(spark, root, "invoice_changes")
-    counted = f.groupBy(*f.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    return counted.select(*INVOICE_KEYS, COMMIT_VERSION, CHANGE_TYPE, "copies")
+    """Invoice change rows delivered more than once; the feed's rows of one key, version and change type are copies."""
+    counted = feed(spark, root, "invoice_changes").groupBy(*INVOICE_KEYS, COMMIT_VERSION, CHANGE_TYPE).agg(
+        F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") >= 2)
 
 
 DUPLICATE_CHANGE_ROWS_SQL = """

@@ -7,13 +7,14 @@ line table with the invoice's party and status, the rest wait.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.flags import COMMIT_VERSION, OPERATION, SOFT_DELETE
+from strata.functions.flags import COMMIT_TIMESTAMP, COMMIT_VERSION, OPERATION, SOFT_DELETE
 from strata.operators import enrich as en
-from strata.operators.merge import Delete, Insert, Update, merge, merge_delete_update
-from strata.operators.replicate import apply_changes, prepare_changes
+from strata.operators.replicate import apply_changes
 from strata.plans.billing import (
     INVOICE_COLUMNS,
     INVOICE_KEYS,
@@ -21,8 +22,8 @@ from strata.plans.billing import (
     LINE_KEYS,
     PARTY_KEYS,
     SETTLE_LINE_TIES,
-    committed_from,
     feed,
+    has_key,
     invoice_replica,
     line_feed,
     month_batch,
@@ -32,9 +33,10 @@ from strata.plans.billing import (
 from strata.plans.bronze import LIVE_INVOICE_REPLICA_SQL
 from strata.plans.merges import party_replica_sql
 from strata.session import run_folder
-from strata.streaming.silver import SilverSpec, silver_stream
-from strata.streaming.sink import materialize
 from strata.sources.tables import table_path
+from strata.streaming.silver import SilverSpec, silver_stream
+from strata.streaming.sink import BASE_VERSION, VersionedTable, materialize
+from strata.streaming.streams import image_stage_stream
 
 PARENT = ["source_schema", "invoice_id"]
 LANDED_COLUMNS = LINE_COLUMNS + ["party_id", "invoice_status"]
@@ -62,8 +64,12 @@ def enrich_with_retry_run(spark: SparkSession, root: str, folder: str) -> tuple[
     written before the stage is drained."""
     flagged = materialize(_flagged(spark, root), f"{folder}/joined")
     target = materialize(en.land(_empty_landed(flagged), flagged, LINE_KEYS, LANDED_COLUMNS), f"{folder}/target")
-    stage = materialize(en.drain(flagged.drop(en.FLAG, *PARTNER_COLUMNS), flagged, LINE_KEYS), f"{folder}/stage")
-    return target, stage
+    return target, _pending(flagged, f"{folder}/stage")
+
+
+def _pending(flagged: DataFrame, path: str) -> DataFrame:
+    """Write the stage as it is after a drain: the rows whose flag, taken at the join, keeps them waiting."""
+    return materialize(en.consumed_complement(flagged).drop(en.FLAG, *PARTNER_COLUMNS), path)
 
 
 def enrich_with_retry(spark: SparkSession, root: str) -> DataFrame:
@@ -91,53 +97,87 @@ def stage_pending_ops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_and_drain(spark: SparkSession, root: str) -> DataFrame:
-    """Inner-join pending lines to live invoices, land them, and drain every returned row; returns the
-    stage rows left (lines whose invoice is not live, deleting or not)."""
+    """Join pending lines to live invoices, land those that have one, and drain them; returns the stage rows left
+    (lines whose invoice is not live, deleting or not)."""
     folder = run_folder(spark, "enrich_and_drain")
-    stage = line_stage(spark, root)
-    joined = materialize(en.flag_partners(stage, invoice_replica(spark, root), PARENT, PARTNER_COLUMNS,
-                                          inner=True), f"{folder}/joined")
-    materialize(en.land(_empty_landed(joined), joined, LINE_KEYS, LANDED_COLUMNS), f"{folder}/target")
-    left = materialize(en.drain_returned(stage, joined, LINE_KEYS), f"{folder}/stage")
-    return left.select(*LINE_COLUMNS, OPERATION)
+    flagged = materialize(_flagged(spark, root), f"{folder}/joined")
+    found = flagged.where(en.FLAG)
+    materialize(en.land(_empty_landed(found), found, LINE_KEYS, LANDED_COLUMNS), f"{folder}/target")
+    return materialize(flagged.where(~F.col(en.FLAG)).select(*LINE_COLUMNS, OPERATION), f"{folder}/stage")
 
 
 def dependent_cascade(spark: SparkSession, root: str) -> DataFrame:
-    """After a delete-update merge of the April invoice batch, drop the batch's invoices from the line
-    stage; returns the stage rows left."""
-    folder = run_folder(spark, "dependent_cascade")
-    cut = utc(2026, 4, 1)
-    batch = prepare_changes(committed_from(feed(spark, root, "invoice_changes"), cut), INVOICE_KEYS, SOFT_DELETE)
-    target = invoice_replica(spark, root, before=cut)
-    materialize(merge_delete_update(target, batch.drop("_bronzeUpdateDate"), INVOICE_KEYS,
-                                    delete_condition="s.__deleting"), f"{folder}/target")
-    left = en.cascade(line_stage(spark, root), batch, PARENT)
-    return materialize(left, f"{folder}/stage").select(*LINE_COLUMNS, OPERATION)
-
-
-def postimage_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Each line key's latest image, upserted into the post-image stage (deletes kept as stage rows)."""
-    rows = en.stage_changes(line_feed(spark, root), LINE_KEYS, SOFT_DELETE, keep_version=True,
-                            settle_ties=SETTLE_LINE_TIES)
-    stage = en.upsert_stage(None, rows, LINE_KEYS)
-    return stage.select(*LINE_COLUMNS, OPERATION, COMMIT_VERSION)
-
-
-def enrich_batch_merge(target: DataFrame | None, batch: DataFrame, party: DataFrame) -> DataFrame:
-    """One micro-batch of invoice changes, enriched with party attributes by a left join inside the batch,
-    then merged: deleting changes remove the key, the others update or insert."""
-    latest = prepare_changes(batch, INVOICE_KEYS, SOFT_DELETE)
-    enriched = latest.join(party.select(*PARTY_KEYS, "party_name", "segment"), PARTY_KEYS, "left")
-    src = enriched.select(*INVOICE_COLUMNS, "party_name", "segment", "__deleting")
-    if target is None:
-        target = src.drop("__deleting").limit(0)
-    return merge(target, src, INVOICE_KEYS, matched=[Delete("s.__deleting"), Update()],
-                 not_matched=[Insert("NOT s.__deleting")], evolve_schema=False)
-
-
-def enrich_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices enriched per batch with the live party's name and segment, upserted into silver."""
-    return enrich_batch_merge(None, feed(spark, root, "invoice_changes"), party_replica(spark, root))
+    """Stream the invoice changes since April into the silver invoices by delete-update merges; each micro-batch also
+    drops its invoices from the line stage. Returns the stage rows left."""
+    folder, cut = run_folder(spark, "dependent_cascade"), utc(2026, 4, 1)
+    source = feed(spark, root, "invoice_changes")
+    VersionedTable(spark, f"{folder}/invoices").write(
+        invoice_replica(spark, root, before=cut).select(*INVOICE_COLUMNS), BASE_VERSION)
+    stage = VersionedTable(spark, f"{folder}/lines")
+    stage.write(line_stage(spark, root), BASE_VERSION)
+    spec = SilverSpec(keys=INVOICE_KEYS, columns=_ddl(source, INVOICE_COLUMNS), merge_type="delete_update",
+                      stream_filter=F.col(COMMIT_TIMESTAMP) >= cut)
+    silver_stream(spark, table_path(root, "invoice_changes"), source.schema, spec, f"{folder}/invoices",
+                  f"{folder}/checkpoint", stages={stage.root: PARENT})
+    return stage.read().select(*LINE_COLUMNS, OPERATION)
+
+
+def _ddl(table: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"{c} {table.schema[c].dataType.simpleString()}" for c in columns)
+
+
+def postimage_stage(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Each line key's latest image, upserted into the post-image stage by a stream (deletes kept as stage rows).
+
+    ``state`` names the folder of stage and progress, which later runs share.
+    """
+    folder = state or run_folder(spark, "postimage_stage")
+    source = feed(spark, root, "line_changes")
+    stage, _ = image_stage_stream(spark, table_path(root, "line_changes"), source.schema, LINE_KEYS, f"{folder}/stages",
+                                  f"{folder}/checkpoint", where=has_key(LINE_KEYS), settle_ties=SETTLE_LINE_TIES)
+    rows = stage.read()
+    return (line_stage(spark, root, keep_version=True) if rows is None else rows).select(*LINE_COLUMNS, OPERATION, COMMIT_VERSION)
+
+
+def enriched_invoice_spec(source: DataFrame, party: DataFrame) -> SilverSpec:
+    """Silver invoices with their live party's name and segment, joined inside each micro-batch."""
+    attributes = party.select(*PARTY_KEYS, "party_name", "segment")
+    return SilverSpec(keys=INVOICE_KEYS, columns=f"{_ddl(source, INVOICE_COLUMNS)}, {_ddl(party, ['party_name', 'segment'])}",
+                      merge_type="delete_update_insert", join=lambda changes: changes.join(attributes, PARTY_KEYS, "left"))
+
+
+def enrich_batch(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream invoice changes into a silver table, enriched per micro-batch with the live party's name and segment.
+
+    ``state`` names the folder of table and progress, which later runs share.
+    """
+    folder = state or run_folder(spark, "enrich_batch")
+    source = feed(spark, root, "invoice_changes")
+    party = materialize(party_replica(spark, root), f"{folder}/party")
+    spec = enriched_invoice_spec(source, party)
+    rows = silver_stream(spark, table_path(root, "invoice_changes"), source.schema, spec, f"{folder}/invoices",
+                         f"{folder}/checkpoint").read()
+    return spark.createDataFrame([], spec.columns) if rows is None else rows
+
+
+PARTY_SILVER_COLUMNS = ("source_schema string, party_id bigint, party_name string, tax_code string, segment string, city string, "
+                        "country_code string, email string, credit_limit decimal(18,2), _operation string, _commit_version bigint")
+
+
+def silver_party_entity(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The silver party entity: one row per party ever seen, names and segments trimmed and lower-cased.
+
+    Deleted parties stay, with the operation 'delete'. A change only replaces an older one, so batches may arrive in any
+    order. ``state`` names the folder of table and progress, which later runs share; invoice enrichment can join the table.
+    """
+    folder = state or run_folder(spark, "silver_party_entity")
+    newer = f"s.{COMMIT_VERSION} >= t.{COMMIT_VERSION}"
+    clean = {c: F.lower(F.trim(c)) for c in ("party_name", "segment")}
+    spec = SilverSpec(keys=PARTY_KEYS, columns=PARTY_SILVER_COLUMNS, merge_type="update_insert",
+                      mapping=clean | {OPERATION: "__operation"}, update_condition=newer, insert_condition=None)
+    rows = silver_stream(spark, table_path(root, "party_changes"), feed(spark, root, "party_changes").schema, spec,
+                         f"{folder}/parties", f"{folder}/checkpoint").read()
+    return spark.createDataFrame([], spec.columns) if rows is None else rows
 
 
 def pending_until_joined(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +197,7 @@ def pending_until_joined(spark: SparkSession, root: str) -> DataFrame:
         flagged = materialize(en.flag_partners(stage, replica, PARENT, PARTNER_COLUMNS), f"{folder}/joined/{m}")
         base = _empty_landed(flagged) if target is None else target
         target = materialize(en.land(base, flagged, LINE_KEYS, LANDED_COLUMNS), f"{folder}/target/{m}")
-        stage = materialize(en.drain(stage, flagged, LINE_KEYS), f"{folder}/stage/{m}")
+        stage = _pending(flagged, f"{folder}/stage/{m}")
     return target
 
 
@@ -281,3 +321,12 @@ FROM i LEFT JOIN p ON p.source_schema = i.source_schema AND p.party_id = i.party
 
 
 ENRICH_BATCH_SQL = _enrich_batch_sql()
+SILVER_PARTY_ENTITY_SQL = """
+SELECT source_schema, party_id, lower(trim(party_name)) AS party_name, tax_code, lower(trim(segment)) AS segment, city,
+       country_code, email, credit_limit,
+       CASE WHEN _change_type = 'delete' OR coalesce(_fivetran_deleted, false) THEN 'delete' ELSE _change_type END
+         AS _operation, _commit_version
+FROM party_changes WHERE _change_type IN ('insert', 'update_postimage', 'delete')
+QUALIFY row_number() OVER (PARTITION BY source_schema, party_id
+                           ORDER BY _commit_version DESC, (_change_type = 'delete'), _change_type DESC) = 1
+"""

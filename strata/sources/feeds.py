@@ -89,12 +89,7 @@ def read_append_only_stream(spark: SparkSession, path: str, schema: T.StructType
     return snapshot_as_feed(reader.parquet(path), clock)
 
 
-def read_feed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Batch scan of a feed stored as Parquet, validated on entry."""
-    return validate_feed(spark.read.parquet(path), keys)
-
-
-def _stream_path(spark: SparkSession, path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """``path``, as a pattern if it is a single file: file streams take a plain path for a folder."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -115,4 +110,4 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType, keys:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(_stream_path(spark, path))
+    return reader.parquet(stream_path(spark, path))

@@ -53,6 +53,10 @@ class VersionedTable:
         vs = [v for v in self.versions() if before is None or v < before]
         return vs[-1] if vs else None
 
+    def has(self, version: int) -> bool:
+        """Whether this version is complete, as after a crash between writing a batch and recording it."""
+        return version in self.versions()
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (below ``before`` when given), or None if there is none."""
         v = self.latest_version(before)
@@ -74,13 +78,31 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class HighWaterMark:
+    """The highest number issued for a table, stored per version so that a retried batch starts where it did before.
+
+    Write the mark before the version of the table that uses its numbers: a crash in between then wastes no number and
+    gives none twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.marks = VersionedTable(spark, root)
+
+    def read(self, before: int | None = None) -> int:
+        found = self.marks.read(before)
+        return 0 if found is None else found.first()["issued"]
+
+    def write(self, issued: int, version: int) -> None:
+        self.marks.write(self.marks.spark.range(1).select(F.lit(issued).cast("bigint").alias("issued")), version)
+
+
 class TenantVersionedTable:
     """A keyed table whose versions are written per tenant, so a batch rewrites only the tenants it touches.
 
     Version ``N`` holds the new full state of the tenants batch ``N`` touched, one sub-folder per tenant, and
-    an index of those tenants (written last, so an index marks a complete version). The table is, per
-    tenant, its newest version; a tenant whose rows all went away is in the index with no sub-folder. The
-    tenant list of a batch is small (one value per tenant), which is all that reaches the driver.
+    an index that tells each tenant's newest version (written last, so an index marks a complete version). A
+    tenant whose rows all went away is in the index with no sub-folder. The tenant list is small (one value per
+    tenant), which is all that reaches the driver. Any column with few values can stand for the tenant.
     """
 
     def __init__(self, spark: SparkSession, root: str, tenant_column: str):
@@ -92,15 +114,15 @@ class TenantVersionedTable:
     def _data(self, version: int) -> str:
         return f"{self.root}/data/v={version:012d}"
 
+    def versions(self) -> list[int]:
+        return self.index.versions()
+
+    def has(self, version: int) -> bool:
+        return self.index.has(version)
+
     def latest_per_tenant(self, before: int | None = None) -> dict[str, int]:
-        latest: dict[str, int] = {}
-        versions = [v for v in self.index.versions() if before is None or v < before]
-        if not versions:
-            return latest
-        idx = self.spark.read.parquet(*[self.index.path(v) for v in versions])
-        for r in idx.groupBy("tenant").agg(F.max("version").alias("version")).collect():
-            latest[r.tenant] = r.version
-        return latest
+        index = self.index.read(before)
+        return {} if index is None else {r.tenant: r.version for r in index.collect()}
 
     def read(self, before: int | None = None, tenants: list[str] | None = None) -> DataFrame | None:
         latest = self.latest_per_tenant(before)
@@ -121,5 +143,5 @@ class TenantVersionedTable:
         """Write the new state of ``tenants`` (all of ``df``'s rows belong to them) as ``version``."""
         (df.withColumn("__tenant", F.col(self.tenant_column)).hint("rebalance", "__tenant").write.mode("overwrite")
          .partitionBy("__tenant").parquet(self._data(version)))
-        rows = [(t, version) for t in tenants]
-        self.index.write(self.spark.createDataFrame(rows, "tenant string, version bigint"), version)
+        latest = self.latest_per_tenant(before=version) | dict.fromkeys(tenants, version)
+        self.index.write(self.spark.createDataFrame(list(latest.items()), "tenant string, version bigint"), version)

@@ -36,8 +36,8 @@ def test_snapshot_as_feed_keeps_every_row_and_one_clock(spark, sf001):
 def test_audit_history_appends(spark, sf001):
     reports = read_table(spark, sf001, "integrity_reports")
     path = os.path.join(tempfile.mkdtemp(prefix="audit-test-"), "history")
-    audit.append_audit_history(spark, reports, path)
-    history = audit.append_audit_history(spark, reports, path)
+    audit.append_audit_history(spark, [reports], path)
+    history = audit.append_audit_history(spark, [reports], path)
     assert history.count() == 2 * reports.count()
     assert history.select("data").distinct().count() == 2
     assert history.columns == ["nome_schema", "nome_table", "qtd_raw", "qtd_bronze", "nome_catalog", "data"]
@@ -105,7 +105,7 @@ def _expected_schema_rows(folder: str) -> set[tuple]:
 
 
 def test_replicate_schema_against_brute_force(spark, sf001):
-    got = {tuple(r) for r in tenants.replicate_schema_rows(spark, sf001).collect()}
+    got = {tuple(r) for r in tenants.replicate_schema(spark, sf001).collect()}
     assert got == _expected_schema_rows(sf001)
 
 

@@ -17,7 +17,7 @@ def test_surrogates_survive_reruns_and_are_never_reused(spark):
     first = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1)], "t string, k int")
     m1, high = assign_surrogate_keys(first, ["t", "k"])
     second = spark.createDataFrame([("A", 1), ("B", 1), ("B", 2), ("C", 7)], "t string, k int")
-    m2, high2 = assign_surrogate_keys(second, ["t", "k"], previous=m1, issued_high_water=high)
+    m2, high2 = assign_surrogate_keys(second, ["t", "k"], previous=m1, issued=high)
     old = {(r.t, r.k): r.sk for r in m1.collect()}
     new = {(r.t, r.k): r.sk for r in m2.collect()}
     assert all(new[k] == old[k] for k in new if k in old)

@@ -65,6 +65,7 @@ PAIRS = [
     (silver.silver_stream_job, silver.SILVER_STREAM_SQL),
     (silver.filtered_silver_stream, silver.FILTERED_SILVER_STREAM_SQL),
     (silver.enrich_batch, silver.ENRICH_BATCH_SQL),
+    (silver.silver_party_entity, silver.SILVER_PARTY_ENTITY_SQL),
 ]
 
 # Jobs that stamp written rows with the run clock: compared without the stamp.
@@ -74,6 +75,7 @@ STAMPED_PAIRS = [
     (bronze.purge_tenant_orphans_job, bronze.PURGE_TENANT_ORPHANS_SQL),
     (bronze.adopt_source_without_feed, bronze.ADOPT_SOURCE_WITHOUT_FEED_SQL),
     (bronze.resync_after_reload, bronze.RESYNC_AFTER_RELOAD_SQL),
+    (bronze.replicate_through_reload, bronze.REPLICATE_THROUGH_RELOAD_SQL),
     (bronze.replicate_composite_key, bronze.REPLICATE_COMPOSITE_KEY_SQL),
     (tenants.unify_tenants, tenants.UNIFY_TENANTS_SQL),
 ]
