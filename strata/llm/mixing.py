@@ -2,8 +2,11 @@
 
 Each source is cut into blocks of equal size. Block k (from 0) of a source with weight w out of W may not come
 before slot floor(k W / w) and must have come by slot ceil((k + 1) W / w). Serving the earliest deadline among
-released blocks keeps every source within one block of its exact share after every slot. With whole weights the
-schedule repeats every W slots, so one period is worked out once and each block computes its slot from it.
+released blocks keeps every source within one block of its exact share after every slot.
+
+The slots are worked out in stretches that do not depend on each other. How many blocks each source has had by the start
+of a stretch follows from the weights alone: its share of the slots so far, rounded up for the blocks that are furthest
+ahead in their time and down for the others, at a slot where this leaves every block a place within its time.
 
 Sources with less than a hundredth of all weight are pooled. A pool has the weight of its sources together and takes
 turns like a source; the same rule then says whose block each of its turns serves. Large tables get several pools.
@@ -13,7 +16,9 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +26,10 @@ from pyspark.sql import functions as F
 from strata.llm.tables import running_total, settle, small_side
 
 BLOCK_CHARS = 100_000
-PERIOD = 10_000  # most slots after which the schedule repeats
+STRETCH = 10_000  # slots that are worked out together
 POOLED = 100  # sources with less than one part in so many of the weight are pooled
-POOL_BLOCKS = 200_000  # a pool has about as many blocks, but there are at most POOLED pools
+POOLS = 2_000  # most pools
+POOL_BLOCKS = 200_000  # a pool has about as many blocks, unless that takes too many pools
 
 
 def fair_turns(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -49,9 +55,49 @@ def fair_turns(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int
             heapq.heappush(waiting, ((k + 1) * total // weights[i], -(-(k + 2) * total // weights[i]), i, k + 1))
 
 
-def one_period(weights: list[int]) -> list[int]:
-    """Which source each of the sum(weights) slots of a period serves."""
-    return [i for _, i, *_ in fair_turns(weights, weights)]
+@lru_cache(maxsize=4)
+def _cut(number: int, weights: tuple[int, ...]) -> tuple[int, list[int]]:
+    """The first slot of a stretch, and how many blocks each source has had by then."""
+    total, w = sum(weights), np.array(weights)
+    ahead = np.arange(1, STRETCH // 4)[:, None]
+    found = None
+    for slot in range(number * STRETCH, (number + 1) * STRETCH):
+        done, rest = (np.array(x) for x in zip(*(divmod(slot * x, total) for x in weights), strict=True))
+        begun = np.zeros(len(w), np.int64)  # 1 for a source that has had the block whose time it is
+        few = w[-1] * STRETCH <= total
+        if few:
+            begun[-1] = 2 * rest[-1] >= total
+        order = np.argsort((total / 2 - rest) / w + np.where(rest, 0, np.inf), kind="stable")
+        order = order[order < len(w) - few]
+        begun[order[:slot - int(done.sum()) - int(begun.sum())]] = 1
+        found = found or (slot, (done + begun).tolist())
+        due = np.maximum((rest + ahead * w) // total - begun, 0).sum(axis=1)
+        had = np.maximum(begun + (ahead * w - rest) // total, 0).sum(axis=1)
+        if (due <= ahead[:, 0]).all() and (had <= ahead[:, 0]).all():
+            return slot, (done + begun).tolist()
+    return found
+
+
+def stretch_turns(number: int, weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """The turns in one stretch of about STRETCH slots, as (slot, source, block); ended sources leave theirs empty.
+
+    ``weights`` must be in descending order, and all but the last above the total / STRETCH.
+    """
+    total = sum(weights)
+    (first, before), (last, after) = (_cut(n, tuple(weights)) for n in (number, number + 1))
+    waiting = [(max(first, k * total // w), min(last, -(-(k + 1) * total // w)), i, k)
+               for i, w in enumerate(weights) for k in range(before[i], min(after[i], blocks[i]))]
+    waiting.sort(reverse=True)
+    ready: list[tuple[int, int, int]] = []
+    now = first
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[-1][0])
+        while waiting and waiting[-1][0] <= now:
+            heapq.heappush(ready, waiting.pop()[1:])
+        _, i, k = heapq.heappop(ready)
+        yield now, i, k
+        now += 1
 
 
 def tempered_weights(documents: DataFrame, power: float = 0.5) -> DataFrame:
@@ -84,37 +130,56 @@ def mix_sources(documents: DataFrame, weights: DataFrame | dict[str, int], other
         .join(given, F.col("source").eqNullSafe(F.col("_given")), "full")
         .select(F.coalesce("source", "_given").alias("source"), F.coalesce("weight", F.lit(other)).cast("long").alias("weight"),
                 F.coalesce("blocks", F.lit(1)).alias("blocks")), "sources")
-    whole = sources.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    whole = max(1, sources.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
     small = F.col("weight") * POOLED < whole
     own = sources.where(~small).orderBy(F.desc("weight"), "source").collect()  # at most POOLED sources
     blocks, weight = sources.where(small).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("blocks", "weight")]).first()
-    pools = max(1, min(-(-blocks // POOL_BLOCKS), POOLED * weight // max(1, whole)))
+    pools = max(1, min(-(-blocks // POOL_BLOCKS), POOLS * weight // whole))
     members = sources.where(small).withColumn("pool", F.pmod(F.xxhash64(F.lit("pool"), "source"), F.lit(pools)))
-    pooled = members.groupBy("pool").agg(F.sum("weight").alias("weight")).orderBy("pool").collect()
+    pooled = members.groupBy("pool").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "pool").collect()
+    # a class is a source of its own, a pool, or all the pools too small to have a turn in every stretch
+    large = [r for r in pooled if r.weight * STRETCH > whole]
+    shares = [r.weight for r in [*own, *large]]
+    if len(large) < len(pooled):
+        shares.append(whole - sum(shares))
+    rank = {i: new for new, i in enumerate(sorted(range(len(shares)), key=lambda i: -shares[i]))}
 
-    shares = [r.weight for r in [*own, *pooled]]
-    if whole > PERIOD:
-        shares = [max(1, round(PERIOD * w / whole)) for w in shares]
-    slots = _table(spark, ((i, k, slot) for slot, i, k, *_ in fair_turns(shares, shares)), "class int, nth long, place long")
     placed = (running_total(sized, "source", ["doc_id"], "size", "start")
               .withColumn("block", F.floor(F.col("start") / block_chars))
-              .join(_table(spark, ((r.source, i, shares[i]) for i, r in enumerate(own)), "_name string, _class int, _share long"),
+              .join(_table(spark, ((r.source, rank[i], shares[i]) for i, r in enumerate(own)), "_name string, _class int, _share long"),
                     F.col("source").eqNullSafe(F.col("_name")), "left")
               .withColumns({"_turn": F.col("block"), "_from": F.col("block"), "_to": F.col("block") + 1}))
+    lengths = {rank[i]: r.blocks for i, r in enumerate(own)}
     if pooled:
-        classes = _table(spark, ((r.pool, i, shares[i]) for i, r in enumerate(pooled, len(own))), "pool long, class int, share long")
-        turns = settle(members.join(classes, "pool").select("class", "share", "source", "weight", "blocks")
+        of = [min(len(own) + i, len(shares) - 1) for i in range(len(pooled))]
+        classes = _table(spark, ((r.pool, rank[i], shares[i]) for i, r in zip(of, pooled)), "pool long, class int, share long")
+        joined = members.join(classes, "pool")
+        turns = settle(joined.select("class", "share", "source", "weight", "blocks")
                        .groupBy("class").applyInArrow(_pool_turns, "_member string, _block long, class int, share long, "
                                                       "turn long, from long, to long"), "pool-turns")
+        lengths |= {r["class"]: r.turns for r in turns.groupBy("class").agg((F.max("turn") + 1).alias("turns")).collect()}
         placed = placed.join(small_side(turns.withColumnsRenamed({c: f"pool_{c}" for c in turns.columns[2:]})),
                              F.col("source").eqNullSafe(F.col("_member")) & (F.col("block") == F.col("_block")), "left")
         placed = placed.withColumns({f"_{c}": F.coalesce(f"pool_{c}", f"_{c}") for c in turns.columns[2:]})
-    total = max(1, sum(shares))
-    return (placed.join(slots, (F.col("_class") == F.col("class")) & (F.col("_turn") % F.col("_share") == F.col("nth")))
-            .select("doc_id", "source", "block",
-                    F.floor(F.col("_from") * total / F.col("_share")).alias("release"),
-                    F.ceil(F.col("_to") * total / F.col("_share")).alias("deadline"),
-                    (F.floor(F.col("_turn") / F.col("_share")) * total + F.col("place")).alias("slot"), "start"))
+    weights = sorted(shares, reverse=True)
+    lengths = [lengths[i] for i in range(len(weights))]
+    stretches = max((-(-n * whole // w) // STRETCH + 1 for n, w in zip(lengths, weights, strict=True)), default=0)
+    slots = settle(spark.range(stretches).mapInArrow(lambda batches: _stretches(batches, weights, lengths),
+                                                     "class int, nth long, place long"), "slots")
+    exact = lambda column: F.expr(f"cast({column} as decimal(19)) * {whole}BD")  # may exceed 64 bits
+    return (placed.join(small_side(slots), (F.col("_class") == F.col("class")) & (F.col("_turn") == F.col("nth")))
+            .withColumns({"_begin": exact("_from"), "_end": exact("_to")})
+            .select("doc_id", "source", "block", F.expr("_begin div _share").alias("release"),
+                    F.expr("(_end + _share - 1) div _share").alias("deadline"), F.col("place").alias("slot"), "start"))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], weights: list[int], blocks: list[int]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number in batch.column("id").to_pylist():
+            turns = list(stretch_turns(number, weights, blocks))
+            slot, source, block = zip(*turns, strict=True) if turns else ((), (), ())
+            yield pa.record_batch([pa.array(source, pa.int32()), pa.array(block, pa.int64()), pa.array(slot, pa.int64())],
+                                  ["class", "nth", "place"])
 
 
 def _table(spark: SparkSession, rows: Iterator[tuple], schema: str) -> DataFrame:

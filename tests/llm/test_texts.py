@@ -16,7 +16,7 @@ from strata.llm.fingerprints import fingerprint_edits
 from strata.llm.importance import importance_sample, kth_largest
 from strata.llm.language import identify_languages, train
 from strata.llm.lines import drop_site_boilerplate
-from strata.llm.mixing import mix_sources, one_period, tempered_weights
+from strata.llm.mixing import STRETCH, mix_sources, stretch_turns, tempered_weights
 from strata.llm.packing import fullest, pack_documents, pack_in_order, plan_sequences
 from strata.llm.toxicity import learn_toxicity, score_toxicity
 from strata.llm.urls import judge_urls
@@ -125,13 +125,19 @@ def test_fingerprints_with_null_ids_repeats_and_no_rows(documents, empty, corpus
     assert fingerprint_edits(empty).collect() == []
 
 
-def test_period_keeps_every_source_within_one_block():
-    for weights in ([1], [3, 1], [5, 3, 2, 2, 1], [997, 1, 1, 1], [7] * 9):
-        slots, total, served = one_period(weights), sum(weights), Counter()
-        for t, i in enumerate(slots, 1):
+@pytest.mark.parametrize("weights", [[1], [3, 1], [5, 3, 2, 2, 1], [997, 1, 1, 1], [7] * 9, [314159, 271828, 141421, 57721, 9],
+                                     [10**9 + 7, 10**9 + 6, 998244353, 123456789, 1], [20011 - 97 * i for i in range(120)]])
+def test_sources_stay_within_one_block_for_a_million_slots(weights):
+    """Each stretch is worked out alone, yet they fit together and no rounding adds up."""
+    total, served = sum(weights), [0] * len(weights)
+    for number in range(1_000_000 // STRETCH):
+        turns = list(stretch_turns(number, weights, [10**12] * len(weights)))
+        assert [slot for slot, *_ in turns] == list(range(sum(served), sum(served) + len(turns)))
+        for slot, i, k in turns:
+            assert k == served[i]
             served[i] += 1
-            assert all(abs(served[j] - t * w / total) < 1 for j, w in enumerate(weights))
-        assert [served[i] for i in range(len(weights))] == weights
+            # block k comes within its window, which keeps the count within one of the exact share
+            assert k * total // weights[i] <= slot < -(-(k + 1) * total // weights[i])
 
 
 def test_mix_places_all_documents_in_proportion(spark):
