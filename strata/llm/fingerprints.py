@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions share: invertible Bloom lookup sketches of passages.
 
-A text's passages (paragraphs, cut at sentence ends) are hashed to digests, and each digest is XORed into three
+A text's passages (paragraphs, cut at sentence ends, and long ones also after words that their hash picks, so that an edit
+moves no cut elsewhere) are hashed to digests, and each digest is XORed into three
 cells of a small table. XORing the tables of two versions cancels what they share. A cell left with a single
 digest gives it away, since a digest carries its own checksum; taking it out of its other cells frees more of
 them, until the differing digests are all recovered. Where a table proves too small, larger ones follow.
@@ -20,14 +21,20 @@ from strata.llm.tables import small_side
 
 ROWS_PER_BLOCK = 4000
 PASSAGES_PER_TABLE = 14.0
-_BREAK = r"(?<=[.!?])\s+|\n"
+_BREAK = r"(?<=[.!?])\s+|(?<=[\u3002\uff01\uff1f\u0964])|\n"  # also after full stops of East Asian and Indic scripts
+_LONG = 300  # characters from which a passage is cut further, after about every eighth word
 _CELLS = 8  # in each of three parts of a table
 _CHECK_BITS = (1 << 24) - 1
 
 
 def passages(text: Column) -> Column:
     """Distinct digests of a text's passages: 40 bits of hash followed by a 24-bit checksum of them."""
-    hashes = F.transform(F.filter(F.split(text, _BREAK), lambda p: p != ""),
+    def pieces(passage: Column) -> Column:
+        marked = F.transform(F.split(passage, " "), lambda w: F.when(
+            F.xxhash64(w).bitwiseAND(F.lit(7)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.when(F.length(passage) < _LONG, F.array(passage)).otherwise(F.split(F.array_join(marked, " "), "\n"))
+
+    hashes = F.transform(F.filter(F.flatten(F.transform(F.split(text, _BREAK), pieces)), lambda p: p != ""),
                          lambda p: F.shiftrightunsigned(F.xxhash64(p), 24))
     return F.array_distinct(F.transform(hashes, lambda h: F.shiftleft(h, 24).bitwiseOR(_check(h))))
 

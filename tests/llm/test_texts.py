@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from strata.llm.fingerprints import fingerprint_edits
@@ -104,7 +105,11 @@ def test_fingerprints_and_edits(documents, corpus):
     found = defaultdict(list)
     for r in fingerprint_edits(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect():
         found[r.doc_id].append(r)
-    split = lambda text: {p for p in re.split(r"(?<=[.!?])\s+|\n", text) if p}
+    def split(text):
+        passages = re.split(r"(?<=[.!?])\s+|(?<=[\u3002\uff01\uff1f\u0964])|\n", text)
+        cut = lambda p: " ".join(w + "\n" * (xxhash.xxh64_intdigest(w.encode(), 42) % 8 == 0) for w in p.split(" ")).split("\n")
+        return {piece for p in passages for piece in (cut(p) if len(p) >= 300 else [p]) if piece}
+
     share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     prints = {}
     for k, (doc_id, text) in enumerate(rows):
@@ -120,6 +125,14 @@ def test_fingerprints_and_edits(documents, corpus):
         assert prints.setdefault(edited, r.edited_fingerprint) == r.edited_fingerprint
 
 
+def test_half_a_text_without_sentences_is_still_known(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(4000)]
+    texts = [(i, " ".join(rng.choices(words, k=120))) for i in range(200)]
+    found = fingerprint_edits(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert min(r.near_edited for r in found) > 0.1 and max(r.near_next for r in found) < 0.1
+
+
 def test_fingerprints_with_null_ids_repeats_and_no_rows(documents, empty, corpus):
     assert fingerprint_edits(documents).count() == len(corpus)
     assert fingerprint_edits(empty).collect() == []
