@@ -5,11 +5,12 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm.components import connected_components
 from strata.llm.forest import near_duplicates
-from strata.llm.ngram_join import RUN, _run_links, linked_pairs, ngram_components, signatures
+from strata.llm.ngram_join import RUN, _refined, _run_links, linked_pairs, ngram_components, signatures, sketches
 
 
 def closure(nodes, links):
@@ -49,6 +50,21 @@ def test_ngram_components_of_an_empty_table(empty):
     assert ngram_components(empty).collect() == []
 
 
+@pytest.mark.parametrize("union", [40, 300, 1000])
+def test_pages_of_one_template_still_meet(union):
+    """Pairs at the threshold whose only common signature is a very common one keep a refined key in common."""
+    rng, pairs, common = np.random.default_rng(union), 20_000 * 40 // (40 + union // 10), int(np.ceil(0.75 * union))
+    items = rng.integers(0, 1 << 52, (pairs, union), np.uint64)
+    keys = []
+    for extra in (items[:, common:common + (union - common) // 2], items[:, common + (union - common) // 2:]):
+        sets = np.sort(np.concatenate([items[:, :common], extra], axis=1), axis=1)
+        cells = sketches(sets.ravel(), np.arange(pairs + 1) * sets.shape[1])
+        rows = pa.record_batch([pa.array(np.arange(pairs)), pa.array([c.tobytes() for c in cells]), pa.array(np.zeros(pairs, np.int64))],
+                               ["doc_id", "sketch", "key"])
+        keys.append(np.concatenate([b.column("key").to_numpy() for b in _refined(iter([rows]))]).reshape(pairs, -1))
+    assert (keys[0] == keys[1]).any(axis=1).all()
+
+
 def test_sets_at_the_threshold_share_a_signature():
     rng = np.random.default_rng(0)
     for size in (3, 4, 8, 30, 100, 1000):
