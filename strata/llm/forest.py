@@ -23,6 +23,7 @@ TREES = 6
 LEAF = 256  # vectors that a leaf has on average, before the overlap
 LEAF_BLOCK = 2000  # most vectors of a leaf that one task compares at once
 SAMPLE = 20_000  # about as many vectors are used to place the splits
+SPILL = 1 / 3  # a node is left whole where a split would send a larger share of its vectors to both sides
 
 
 @dataclass
@@ -43,12 +44,16 @@ class Tree:
 
 
 def grow(units: np.ndarray, levels: int, cosine: float, seed: int) -> Tree:
-    """Split a sample of unit vectors at the median of each node; a node without any is split at the level's."""
+    """Split a sample of unit vectors at the median of each node; a node without any is split at the level's.
+
+    A dense group has no place to split: most of its vectors lie in the overlap of any. Such a node stays whole at that
+    level, so its vectors are neither copied nor parted, and the next level's direction is tried on it.
+    """
     rng = np.random.default_rng(seed)
     width = units.shape[1]
     directions = rng.normal(size=(levels, width))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    node, splits = np.zeros(len(units), np.int64), []
+    node, splits, margin = np.zeros(len(units), np.int64), [], 0.5 * np.sqrt((2 - 2 * cosine) / width)
     for level, direction in enumerate(directions):
         along = units @ direction
         at = np.full(1 << level, np.median(along))
@@ -57,9 +62,11 @@ def grow(units: np.ndarray, levels: int, cosine: float, seed: int) -> Tree:
         size = np.bincount(node, minlength=1 << level)
         full = size > 0
         at[full] = along[order][(first + size // 2)[full]]
+        both = np.bincount(node[np.abs(along - at[node]) <= margin], minlength=1 << level)
+        at[(size > 2) & (both > SPILL * size)] = np.inf
         splits.append(at)
         node = 2 * node + (along > at[node])
-    return Tree(directions, splits, 0.5 * np.sqrt((2 - 2 * cosine) / width))
+    return Tree(directions, splits, margin)
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES) -> DataFrame:
@@ -156,7 +163,8 @@ def _compare(group: pa.Table, cosine: float) -> pa.Table:
     leaf, apart = group.column("leaf")[0].as_py(), group.column("low")[0] != group.column("high")[0]
     vectors = group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     norms = np.sqrt((vectors * vectors).sum(axis=1))
-    memberships = [frozenset(x) for x in group.column("leaves").to_pylist()]
+    earlier = _earlier_leaves(group.column("leaves").combine_chunks(), leaf)
+    part = max(1, (1 << 24) // earlier.shape[1])
     forest, links = Forest(len(ids)), np.zeros(len(ids), np.int64)
     for first in range(0, len(ids), 512):
         near = vectors[first:first + 512] @ vectors.T / (norms[first:first + 512, None] * norms)
@@ -165,11 +173,26 @@ def _compare(group: pa.Table, cosine: float) -> pa.Table:
         new = (left < right) & ((block[left] != block[right]) | (not apart))
         left, right = left[new], right[new]
         forest.add(left, right)
-        counted = np.array([min(memberships[i] & memberships[j]) == leaf
-                            for i, j in zip(left.tolist(), right.tolist(), strict=True)], bool)
-        np.add.at(links, left[counted], copies[right[counted]])
-        np.add.at(links, right[counted], copies[left[counted]])
+        for i in range(0, len(left), part):
+            one, other = left[i:i + part], right[i:i + part]
+            counted = ~(earlier[one] & earlier[other]).any(axis=1)
+            np.add.at(links, one[counted], copies[other[counted]])
+            np.add.at(links, other[counted], copies[one[counted]])
     pairs = np.array(forest.pairs, np.int64).reshape(-1, 2)
     some = np.flatnonzero(links)
     return pa.table({"a": np.concatenate([ids[some], ids[pairs[:, 0]]]), "b": np.concatenate([ids[some], ids[pairs[:, 1]]]),
                      "links": np.concatenate([links[some], np.zeros(len(pairs), np.int64)])})
+
+
+def _earlier_leaves(leaves: pa.ListArray, leaf: int) -> np.ndarray:
+    """One bit per vector and leaf before this one, for the leaves that hold several of these vectors."""
+    codes = leaves.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
+    rows, codes = rows[codes < leaf], codes[codes < leaf]
+    _, column, size = np.unique(codes, return_inverse=True, return_counts=True)
+    shared = size > 1
+    place = np.cumsum(shared) - 1
+    rows, column = rows[shared[column]], place[column[shared[column]]]
+    bits = np.zeros((len(leaves), shared.sum() // 8 + 1), np.uint8)
+    np.bitwise_or.at(bits, (rows, column >> 3), (1 << (column & 7)).astype(np.uint8))
+    return bits

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from strata.llm.components import connected_components
-from strata.llm.forest import near_duplicates
+from strata.llm.forest import grow, near_duplicates
 from strata.llm.ngram_join import RUN, _refined, _run_links, linked_pairs, ngram_components, signatures, sketches
 
 
@@ -128,5 +128,22 @@ def test_near_duplicates_match_all_pairs(spark, vectors):
     assert found[None].component_id is None
 
 
+def test_a_dense_group_is_neither_parted_nor_copied_over_and_over():
+    """A third of the vectors lie close together, so that any split of theirs goes through their middle."""
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=64)
+    units = np.concatenate([centre / np.linalg.norm(centre) + rng.normal(size=(4000, 64)) * 0.028, rng.normal(size=(8000, 64))])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked, together, copies = units[:1000] @ units[:1000].T >= 0.95, np.zeros((1000, 1000), bool), 0
+    for seed in range(6):
+        rows, leaves = grow(units[::3], 12, 0.95, seed).leaves(units)
+        copies += np.mean(np.bincount(rows)[:4000])
+        leaves, rows = leaves[rows < 1000], rows[rows < 1000]
+        order = np.argsort(leaves)
+        for held in np.split(rows[order], np.flatnonzero(np.diff(leaves[order])) + 1):
+            together[np.ix_(held, held)] = True
+    assert together[linked].all() and copies < 40  # 460 copies, and 1 % of the links missed, if all nodes are split
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
