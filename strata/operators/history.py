@@ -24,7 +24,9 @@ from strata.functions.flags import (
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     FEED_CONTROL_COLUMNS,
+    PREIMAGE,
 )
+from strata.operators.changes import change_order
 from strata.operators.keys import issue_numbers
 from strata.sources.feeds import drop_preimages
 
@@ -162,3 +164,55 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
     if history is not None:
         new_history = history.join(touched, keys, "left_anti").select(*new_history.columns).unionByName(new_history)
     return new_history, full_log, issued
+
+
+def _one_per_version(blocked: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    same = Window.partitionBy(*keys, _BLK, version).orderBy(*change_order(blocked, version))
+    return blocked.withColumn("__copy", F.row_number().over(same)).where(F.col("__copy") == 1).drop("__copy")
+
+
+def with_previous(changes: DataFrame, keys: Sequence[str], state: Column, images: bool = False,
+                  version: str = COMMIT_VERSION, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Each key's changes, one row per version, with their ``state`` (a struct) and ``previous``, the state of the key's
+    change before; NULL for its first one.
+
+    With ``images`` there is also ``before``, the state in the change's own pre-image, NULL without one.
+    """
+    keys, down = list(keys), "__down"  # the next row in falling order is the previous change
+    rows = (changes if images else history_rows(changes)).withColumns({"state": state, down: -F.col(version)})
+    rows = _blocked(rows, keys, down, block_size)
+    if images:
+        image = F.when(F.col(CHANGE_TYPE) == F.lit(PREIMAGE), F.col("state"))
+        rows = history_rows(rows.withColumn("before", F.max(image).over(Window.partitionBy(*keys, _BLK, down))))
+    return _next_in_blocks(_one_per_version(rows, keys, down), keys, down, down, "state", "previous").drop(down)
+
+
+def with_validity(changes: DataFrame, keys: Sequence[str], version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
+                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The changes that were their key's newest at some moment, with ``valid_until``, when they ceased to be (NULL: never).
+
+    At any moment the highest version committed so far counts. Commit times need not rise with versions, so a change
+    holds from its commit time to the earliest commit time of any higher version, and never if that came first.
+    """
+    keys = list(keys)
+    rows = _one_per_version(_blocked(history_rows(changes), keys, version, block_size), keys, version)
+    higher = Window.partitionBy(*keys, _BLK).orderBy(F.col(version).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__in_block", F.min(time).over(higher))
+    beyond = Window.partitionBy(*keys).orderBy(F.col(_BLK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(*keys, _BLK).agg(F.min(time).alias("__earliest"))
+              .withColumn("__beyond", F.min("__earliest").over(beyond)).where("__beyond IS NOT NULL").drop("__earliest"))
+    until = F.least("__in_block", "__beyond")
+    return (rows.join(blocks, [*keys, _BLK], "left").withColumn("valid_until", until)
+            .where(F.col("valid_until").isNull() | (F.col(time) < F.col("valid_until"))).drop(_BLK, "__in_block", "__beyond"))
+
+
+def number_versions(history: DataFrame, keys: Sequence[str], into: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``into``: 1, 2, ... for the versions of each key in the order in which they were opened."""
+    keys = list(keys)
+    rows = _blocked(history, keys, START_VERSION, block_size)
+    blocks = rows.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.sum("__n").over(earlier)).where("__before IS NOT NULL").drop("__n")
+    place = F.row_number().over(Window.partitionBy(*keys, _BLK).orderBy(START_VERSION))
+    return (rows.withColumn("__place", place).join(blocks, [*keys, _BLK], "left")
+            .withColumn(into, (F.col("__place") + F.coalesce("__before", F.lit(0))).cast("int")).drop(_BLK, "__place", "__before"))

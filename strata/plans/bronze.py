@@ -214,7 +214,7 @@ def changes_between(spark: SparkSession, root: str) -> DataFrame:
     return ch.diff(old, new, INVOICE_KEYS, INVOICE_PAYLOAD)
 
 
-def _diff_sql(old: str, new: str) -> str:
+def diff_sql(old: str, new: str) -> str:
     differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in INVOICE_PAYLOAD)
     o_cols = ", ".join(f"o.{c}" for c in INVOICE_PAYLOAD)
     n_cols = ", ".join(f"n.{c}" for c in INVOICE_PAYLOAD)
@@ -230,7 +230,7 @@ SELECT n.source_schema, n.invoice_id, {n_cols}, 'update_postimage' FROM o JOIN n
 """
 
 
-CHANGES_BETWEEN_SQL = _diff_sql(_as_of_sql("2026-03-01 00:00:00+00"), _as_of_sql("2026-04-01 00:00:00+00"))
+CHANGES_BETWEEN_SQL = diff_sql(_as_of_sql("2026-03-01 00:00:00+00"), _as_of_sql("2026-04-01 00:00:00+00"))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +240,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return ch.diff(old, new, INVOICE_KEYS, INVOICE_PAYLOAD)
 
 
-SNAPSHOT_DIFF_SQL = _diff_sql(LIVE_INVOICE_REPLICA_SQL,
+SNAPSHOT_DIFF_SQL = diff_sql(LIVE_INVOICE_REPLICA_SQL,
                               "SELECT * FROM invoice_raw WHERE coalesce(_fivetran_deleted = 0, true)")
 
 
@@ -367,7 +367,7 @@ GROUP BY ALL
 
 
 _APRIL_SQL = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
-_BEFORE_APRIL_REPLICA_SQL = LIVE_INVOICE_REPLICA_SQL.replace(
+BEFORE_RELOAD_REPLICA_SQL = LIVE_INVOICE_REPLICA_SQL.replace(
     "FROM invoice_changes WHERE", f"FROM invoice_changes WHERE _commit_timestamp < {_APRIL_SQL} AND")
 _FROM_APRIL_LATEST_SQL = f"""
 SELECT *, {INVOICE_DELETES_SQL} AS deleting FROM (
@@ -382,14 +382,14 @@ _S = ", ".join(f"s.{c}" for c in INVOICE_COLUMNS)
 # Batch from April applied to the replica of earlier commits: keys the batch touches take its latest change
 # (or go, if it deletes); the rest keep their rows and codes.
 APPLY_CHANGES_SQL = f"""
-WITH t AS ({_BEFORE_APRIL_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
+WITH t AS ({BEFORE_RELOAD_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
 SELECT {_T}, t._operation FROM t ANTI JOIN s USING (source_schema, invoice_id)
 UNION ALL
 SELECT {_S}, CASE s._change_type WHEN 'insert' THEN 'I' ELSE 'U' END FROM s WHERE NOT s.deleting
 """
 # The change rows of that merge: inserts, overwrite image pairs and deletes.
 MERGE_CHANGE_FEED_SQL = f"""
-WITH t AS ({_BEFORE_APRIL_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
+WITH t AS ({BEFORE_RELOAD_REPLICA_SQL}), s AS ({_FROM_APRIL_LATEST_SQL})
 SELECT {_S}, 'insert' AS _change_type FROM s ANTI JOIN t USING (source_schema, invoice_id) WHERE NOT s.deleting
 UNION ALL
 SELECT {_T}, 'update_preimage' FROM t JOIN s USING (source_schema, invoice_id) WHERE NOT s.deleting
@@ -431,7 +431,7 @@ UNION ALL
 REPLICATE_THROUGH_RELOAD_SQL = f"""
 WITH later AS ({_FROM_APRIL_LATEST_SQL}),
 repaired AS (
-  SELECT * FROM ({_BEFORE_APRIL_REPLICA_SQL}) WHERE source_schema NOT IN (SELECT source_schema FROM invoice_raw)
+  SELECT * FROM ({BEFORE_RELOAD_REPLICA_SQL}) WHERE source_schema NOT IN (SELECT source_schema FROM invoice_raw)
   UNION ALL
   {ADOPT_SOURCE_WITHOUT_FEED_SQL})
 SELECT * FROM repaired ANTI JOIN later USING (source_schema, invoice_id)

@@ -11,10 +11,23 @@ from strata.functions.flags import (
     CHANGE_TYPES,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
+    DELETE,
+    INSERT,
     POSTIMAGE,
     PREIMAGE,
 )
-from strata.plans.billing import FEED_KEYS, INVOICE_KEYS, PARTY_KEYS, feed, invoice_replica, party_replica, utc_date
+from strata.operators.history import with_previous
+from strata.plans.billing import (
+    FEED_KEYS,
+    FEEDS,
+    INVOICE_KEYS,
+    INVOICE_PAYLOAD,
+    PARTY_KEYS,
+    feed,
+    invoice_replica,
+    party_replica,
+    utc_date,
+)
 from strata.plans.bronze import LIVE_INVOICE_REPLICA_SQL
 from strata.plans.merges import party_replica_sql
 from strata.session import run_folder
@@ -219,3 +232,63 @@ def approx_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.01) -> D
             F.approx_count_distinct(F.struct(*keys[1:]), rsd).cast("double").alias("approx_keys")))
     return _union(parts)
 
+
+def replica_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and table, how far replication has come in the feed, and how many commits wait.
+
+    Only batches recorded as committed count. Change rows are reduced to one per commit before anything is joined.
+    """
+    commits = _union([read_table(spark, root, name).groupBy("source_schema", F.lit(table).alias("table_name"), COMMIT_VERSION)
+                      .agg(F.max(COMMIT_TIMESTAMP).alias("at")) for table, name in FEEDS.items()])
+    reached = (read_table(spark, root, "stream_batches").where("state = 'committed'")
+               .groupBy("source_schema", "table_name").agg(F.max("end_version").alias("position")))
+    applied = F.coalesce(F.col(COMMIT_VERSION) <= F.col("position"), F.lit(False))
+    return commits.join(reached, ["source_schema", "table_name"], "left").groupBy("source_schema", "table_name").agg(
+        F.max(F.when(applied, F.col(COMMIT_VERSION))).alias("applied_version"), F.max(COMMIT_VERSION).alias("feed_version"),
+        F.max(F.when(applied, F.col("at"))).alias("applied_commit_at"), F.max("at").alias("feed_commit_at"),
+        F.count_if(~applied).alias("pending_commits"))
+
+
+REPLICA_FRESHNESS_SQL = " UNION ALL ".join(f"""
+SELECT source_schema, '{table}' AS table_name, max(_commit_version) FILTER (_commit_version <= p) AS applied_version,
+       max(_commit_version) AS feed_version, max(_commit_timestamp) FILTER (_commit_version <= p) AS applied_commit_at,
+       max(_commit_timestamp) AS feed_commit_at,
+       count(DISTINCT _commit_version) FILTER (p IS NULL OR _commit_version > p) AS pending_commits
+FROM {name} LEFT JOIN (SELECT source_schema, max(end_version) AS p FROM stream_batches
+                       WHERE state = 'committed' AND table_name = '{table}' GROUP BY ALL) USING (source_schema)
+GROUP BY source_schema""" for table, name in FEEDS.items())
+
+
+def lost_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice changes that do not fit what the key's previous change left, a sign that changes in between were lost.
+
+    A key's first change is not judged, since the row may be older than the feed. Soft-deleted rows still exist.
+    """
+    state = F.struct(F.col(COMMIT_VERSION).alias("version"), F.col(CHANGE_TYPE).alias("kind"), F.struct(*INVOICE_PAYLOAD).alias("row"))
+    changes = with_previous(feed(spark, root, "invoice_changes"), INVOICE_KEYS, state, images=True)
+    kind, gone = F.col("state.kind"), F.col("previous.kind") == F.lit(DELETE)
+    old = F.when(kind == F.lit(DELETE), F.col("state.row")).otherwise(F.col("before.row"))
+    reason = (F.when(kind == F.lit(INSERT), F.when(~gone, F.lit("insert_over_row")))
+              .when(gone, F.lit("change_without_row"))
+              .when(old.isNotNull() & ~old.eqNullSafe(F.col("previous.row")), F.lit("old_values_differ")))
+    return (changes.where("previous IS NOT NULL").withColumn("reason", reason).where("reason IS NOT NULL")
+            .select(*INVOICE_KEYS, COMMIT_VERSION, F.col("previous.version").alias("previous_version"), "reason"))
+
+
+_ROW = "{" + ", ".join(f"'{c}': {c}" for c in INVOICE_PAYLOAD) + "}"
+LOST_CHANGE_AUDIT_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (source_schema, invoice_id, _commit_version) source_schema, invoice_id, _commit_version,
+                  _change_type AS kind, {_ROW} AS own FROM invoice_changes WHERE _change_type <> 'update_preimage'),
+images AS (SELECT DISTINCT ON (source_schema, invoice_id, _commit_version) source_schema, invoice_id, _commit_version,
+                  {_ROW} AS image FROM invoice_changes WHERE _change_type = 'update_preimage'),
+l AS (SELECT *, lag(_commit_version) OVER w AS previous_version, lag(kind) OVER w AS was, lag(own) OVER w AS kept
+      FROM c LEFT JOIN images USING (source_schema, invoice_id, _commit_version)
+      WINDOW w AS (PARTITION BY source_schema, invoice_id ORDER BY _commit_version))
+SELECT source_schema, invoice_id, _commit_version, previous_version, reason FROM (
+  SELECT *, CASE WHEN kind = 'insert' THEN CASE WHEN was <> 'delete' THEN 'insert_over_row' END
+                 WHEN was = 'delete' THEN 'change_without_row'
+                 WHEN kind = 'delete' AND own IS DISTINCT FROM kept THEN 'old_values_differ'
+                 WHEN kind <> 'delete' AND image IS NOT NULL AND image IS DISTINCT FROM kept THEN 'old_values_differ' END AS reason
+  FROM l WHERE previous_version IS NOT NULL)
+WHERE reason IS NOT NULL
+"""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.flags import FEED_CONTROL_COLUMNS
+from strata.functions.flags import COMMIT_VERSION, FEED_CONTROL_COLUMNS
 from strata.operators.history import history_rows, scd2_apply_batch
 from strata.streaming.sink import HighWaterMark, TenantVersionedTable, VersionedTable
 
@@ -58,5 +58,12 @@ class HistoryTable:
         self.issued.write(issued, number)
         self.history.write(history.withColumn(_BUCKET, self.bucket), number, touched)
 
+    def last_version(self) -> int:
+        """The highest commit version applied so far, deletes included; -1 for an empty table."""
+        parts = [self.log.path(v) for v in self.log.versions()]
+        if not parts:
+            return -1
+        return self.log.spark.read.parquet(*parts).agg(F.max(COMMIT_VERSION)).first()[0]
+
     def next_number(self) -> int:
         return max(self.history.versions(), default=-1) + 1

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, OPERATION, SOFT_DELETE, soft_deleted
+from strata.functions.flags import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, OPERATION, SOFT_DELETE, soft_deleted
 from strata.operators.changes import diff
+from strata.operators.history import END_AT
 from strata.operators.replicate import BRONZE_STAMP, apply_changes, resync
-from strata.sources.feeds import snapshot_as_feed
+from strata.sources.feeds import read_feed_stream, snapshot_as_feed
+from strata.streaming.history import HistoryTable
 from strata.streaming.sink import BASE_VERSION, TenantVersionedTable, VersionedTable
-from strata.streaming.streams import Table, replicate_stream
+from strata.streaming.streams import Table, replicate_stream, run_available
 
 RELOAD_MARKERS = ("FileNotFoundException", "does not exist", "PATH_NOT_FOUND")
 
@@ -74,6 +76,42 @@ def replicate_through_reload(spark: SparkSession, feed_path: str, schema: T.Stru
     return run("after-reload", committed >= reload)
 
 
+def history_through_reload(spark: SparkSession, feed_path: str, schema: T.StructType, keys: Sequence[str],
+                           columns: Sequence[str], deletes: Column, snapshot: DataFrame, reloaded_at: datetime, root: str,
+                           tenant_column: str, flag: str | None = SOFT_DELETE,
+                           on_snapshot_applied: Callable[[], None] | None = None) -> HistoryTable:
+    """Keep a type-2 history across a reload of its source at ``reloaded_at``, of which ``snapshot`` is the content.
+
+    The open versions are compared with the snapshot once, and what differs in ``columns`` is applied as one more commit
+    at the moment of the reload. Equal rows stay open, and tenants that the snapshot lacks are left alone. Changes since
+    the reload follow from a checkpoint of their own; none from before it is taken up any more. As the source may count
+    its versions anew, the later ones are placed after all earlier ones. Running it again goes on from where it stopped.
+    """
+    history, reload = HistoryTable(spark, f"{root}/history", keys, deletes), F.lit(reloaded_at)
+    marks = VersionedTable(spark, f"{root}/reload")  # version 0: where the snapshot goes; version 1: it has been applied
+    if marks.latest_version() is None:
+        run_available(read_feed_stream(spark, feed_path, schema, keys).where(F.col(COMMIT_TIMESTAMP) < reload), history.apply,
+                      f"{root}/before-reload-progress")
+        marks.write(spark.createDataFrame([(history.next_number(), history.last_version() + 1)], "number long, version long"), 0)
+    number, version = marks.read().first()
+    if not marks.has(1):
+        live = snapshot if flag is None else snapshot.where(~soft_deleted(flag))
+        before = history.history.read(before=number)
+        known = spark.createDataFrame([], schema) if before is None else before.where(F.col(END_AT).isNull()).join(
+            snapshot.select(tenant_column).distinct(), tenant_column, "left_semi")
+        found = diff(known, live.dropDuplicates(list(keys)), keys, columns).withColumns(
+            {COMMIT_TIMESTAMP: reload, COMMIT_VERSION: F.lit(version)})
+        history.apply(found.select(*[(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in schema.fields]), number)
+        if on_snapshot_applied is not None:
+            on_snapshot_applied()
+        marks.write(marks.read(), 1)
+    later = read_feed_stream(spark, feed_path, schema, keys).where(F.col(COMMIT_TIMESTAMP) >= reload).withColumn(
+        COMMIT_VERSION, F.col(COMMIT_VERSION) + F.lit(version + 1))
+    run_available(later, lambda batch, i: history.apply(batch, number + 1 + i), f"{root}/after-reload-progress")
+    return history
+
+
 def adopt_snapshot(table: VersionedTable, snapshot: DataFrame, keys: Sequence[str], columns: Sequence[str],
                    flag: str | None = SOFT_DELETE) -> DataFrame:
     """Replicate a source without a change feed from its snapshots, and return the replica.

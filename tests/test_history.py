@@ -7,12 +7,20 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.functions.flags import deleting
 from strata.operators.asof import valid_versions
-from strata.operators.history import build_versions, scd2, scd2_apply_batch, with_next
+from strata.operators.history import (
+    build_versions,
+    scd2,
+    scd2_apply_batch,
+    with_next,
+    with_previous,
+    with_validity,
+)
 
 FEED = ("k int, v string, _fivetran_deleted tinyint, _change_type string, _commit_version bigint, "
         "_commit_timestamp timestamp")
@@ -102,3 +110,23 @@ def test_point_in_time_against_brute_force(spark):
         ok = [r["__START_VERSION"] for r in versions if r.k == k and r["__START_AT"] <= at
               and (r["__END_AT"] is None or at < r["__END_AT"])]
         assert got[pid] == (max(ok) if ok else None), pid
+
+
+@pytest.mark.parametrize("block_size", [2, 1 << 16])
+def test_previous_states_and_validity_do_not_depend_on_blocks(spark, block_size):
+    """Commit times run backwards here and there; a plain loop over each key's changes tells what is right."""
+    rng = random.Random(5)
+    rows = [(k, v, f"s{rng.randrange(3)}", dt.datetime(2026, 1, 1 + rng.randrange(28)), kind)
+            for k in range(6) for v in sorted(rng.sample(range(40), 12)) for kind in ("update_preimage", "update_postimage")]
+    df = spark.createDataFrame(rows + rows[:9], "k int, _commit_version long, s string, _commit_timestamp timestamp, _change_type string")
+    found = {(r.k, r._commit_version): r for r in with_previous(df, ["k"], F.struct("s"), images=True, block_size=block_size).collect()}
+    valid = {(r.k, r._commit_version): r.valid_until for r in with_validity(df, ["k"], block_size=block_size).collect()}
+    after = {(k, v): (s, t) for k, v, s, t, kind in rows if kind == "update_postimage"}
+    images = {(k, v): s for k, v, s, _, kind in rows if kind == "update_preimage"}
+    assert set(found) == set(after)
+    for (k, v), (_, at) in after.items():
+        lower = [w for j, w in after if j == k and w < v]
+        assert found[k, v].before.s == images[k, v]
+        assert found[k, v].previous == ((after[k, max(lower)][0],) if lower else None)
+        until = min((t for (j, w), (_, t) in after.items() if j == k and w > v), default=None)
+        assert valid.get((k, v), "never") == ("never" if until is not None and until <= at else until)

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from compare import assert_same
-from strata.plans import audit, bronze, catalog, gold, merges, monitor, silver, tenants
+from strata.plans import audit, bronze, catalog, gold, merges, monitor, reports, silver, tenants
 
 PAIRS = [
     (bronze.drop_preimages, bronze.DROP_PREIMAGES_SQL),
@@ -66,6 +66,11 @@ PAIRS = [
     (silver.filtered_silver_stream, silver.FILTERED_SILVER_STREAM_SQL),
     (silver.enrich_batch, silver.ENRICH_BATCH_SQL),
     (silver.silver_party_entity, silver.SILVER_PARTY_ENTITY_SQL),
+    (reports.month_end_invoices, reports.MONTH_END_INVOICES_SQL),
+    (reports.party_balance_history, reports.PARTY_BALANCE_HISTORY_SQL),
+    (reports.invoice_status_flow, reports.INVOICE_STATUS_FLOW_SQL),
+    (monitor.replica_freshness, monitor.REPLICA_FRESHNESS_SQL),
+    (monitor.lost_change_audit, monitor.LOST_CHANGE_AUDIT_SQL),
 ]
 
 # Jobs that stamp written rows with the run clock: compared without the stamp.
@@ -97,6 +102,7 @@ HISTORY_PAIRS = [
     (gold.gold_party_dimension, gold.PARTY_DIMENSION_SQL),
     (gold.scd2_incremental, gold.INVOICE_HISTORY_SQL),
     (gold.scd2_late_changes, gold.INVOICE_HISTORY_SQL),
+    (gold.history_through_reload, gold.HISTORY_THROUGH_RELOAD_SQL),
 ]
 
 

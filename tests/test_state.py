@@ -13,10 +13,11 @@ from strata.functions.flags import deleting
 from strata.operators.append_only import appended_replica
 from strata.operators.history import scd2
 from strata.operators.replicate import replicate, tag_source, visible
-from strata.plans import audit, gold, silver, tenants
+from compare import assert_same
+from strata.plans import audit, bronze, gold, silver, tenants
 from strata.sources.tables import read_table
 from strata.streaming.history import HistoryTable
-from strata.streaming.recovery import adopt_snapshot, replicate_through_reload
+from strata.streaming.recovery import adopt_snapshot, history_through_reload, replicate_through_reload
 from strata.streaming.silver import SilverSpec, silver_stream
 from strata.streaming.sink import BASE_VERSION, VersionedTable
 from strata.streaming.streams import (
@@ -220,3 +221,48 @@ def test_enrichment_joins_inside_each_micro_batch(spark, tmp_path, sf001):
     assert len(table.versions()) == 3
     whole = silver.enrich_batch(spark, sf001)
     assert table.read().count() == whole.count() and table.read().exceptAll(whole).isEmpty()
+
+
+def test_a_history_goes_on_after_a_reload(spark, tmp_path, arrive, schema):
+    """Also when the job dies right after the snapshot was applied, and when the source counts its versions anew."""
+    snapshot = spark.createDataFrame([("A", "x", "2", 0), ("A", "q", "new", None), ("A", "z", "other", 0), ("A", "y", "1", 1)],
+                                     "t string, k string, v string, _fivetran_deleted tinyint")
+    run = lambda **kw: history_through_reload(spark, str(tmp_path / "feed"), schema, KEYS, ["v"], deleting(), snapshot, day(3),
+                                              str(tmp_path / "state"), "t", **kw).read()
+    arrive(BATCHES[0] + BATCHES[1])
+
+    def crash():
+        raise Crash
+    with pytest.raises(Crash):
+        run(on_snapshot_applied=crash)
+    columns = ["t", "k", "v", "__START_AT", "__END_AT"]
+    first = run().collect()
+    assert sorted((r.t, r.k, r.v, r["__END_AT"] is None) for r in first) == [
+        ("A", "q", "new", True), ("A", "x", "1", False), ("A", "x", "2", True), ("A", "y", "1", False), ("A", "z", "2", False),
+        ("A", "z", "other", True), ("B", "x", "1", True)]
+    arrive([("A", "x", "9", 0, "update_postimage", 1, day(5)), ("A", "x", "late", 0, "update_postimage", 9, day(1))])
+    second = run()
+    sk = {(r.t, r.k, r.v): r.sk for r in second.collect()}
+    assert len(set(sk.values())) == len(first) + 1 and all(sk[r.t, r.k, r.v] == r.sk for r in first)
+    assert [r.v for r in second.where("k = 'x' AND t = 'A' AND __END_AT IS NULL").collect()] == ["9"]
+    assert second.where("v = 'late'").isEmpty() and second.select(*columns).distinct().count() == len(first) + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_open_versions_after_a_reload_are_the_replica(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    current = gold.history_through_reload(spark, folder).where("__END_AT IS NULL").select(*gold.INVOICE_COLUMNS)
+    columns = ", ".join(gold.INVOICE_COLUMNS)
+    assert_same(current, f"SELECT {columns} FROM ({bronze.REPLICATE_THROUGH_RELOAD_SQL})", folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_facts_find_their_party_version(spark, data_dir, tmp_path, scale):
+    folder, state = f"{data_dir}/{scale}", str(tmp_path)
+    facts = gold.gold_billing_star(spark, folder, state)
+    assert_same(facts.drop("party_sk"), gold.BILLING_STAR_SQL, folder)
+    links = lambda df: {(r.source_schema, r.party_id, r.party_version): r.party_sk for r in df.where("party_version IS NOT NULL").collect()}
+    known = {(r.source_schema, r.party_id, r["__START_VERSION"]): r.sk for r in VersionedTable(spark, f"{state}/dimension").read().collect()}
+    assert links(facts).items() <= known.items() and len(set(known.values())) == len(known)
+    assert facts.where("(party_sk IS NULL) != (party_version IS NULL)").isEmpty()
+    assert links(gold.gold_billing_star(spark, folder, state)) == links(facts)
