@@ -39,6 +39,7 @@ DEFAULT_BLOCK = 1 << 16
 _BLK = "__blk"
 _TB = "__tb"
 _DEL = "__deleting"
+_NEW = "__new"
 
 
 def _blocked(df: DataFrame, keys: Sequence[str], version: str, block_size: int) -> DataFrame:
@@ -48,20 +49,22 @@ def _blocked(df: DataFrame, keys: Sequence[str], version: str, block_size: int)
 
 
 def _next_in_blocks(blocked: DataFrame, keys: Sequence[str], version: str, tiebreak: str, value: str,
-                    into: str) -> DataFrame:
+                    into: str, few_blocks: bool = False) -> DataFrame:
+    """With ``few_blocks`` only some keys have version blocks (the others NULL), and their heads are broadcast."""
     w = Window.partitionBy(*keys, _BLK).orderBy(F.col(version), F.col(tiebreak))
     inner = (blocked.withColumn("__has_next", F.lead(F.lit(True)).over(w))
              .withColumn("__next_in_block", F.lead(F.col(value)).over(w))
              .withColumn("__first_in_block", F.lag(F.lit(True)).over(w).isNull()))
     # The first value of a key's next block, for the few keys that have several. Plain equality lets the join use the
     # partitioning that the rows have, so wide rows are shuffled once.
-    heads = inner.where(F.col("__first_in_block")).select(*keys, _BLK, F.col(value).alias("__head"))
+    split = inner.where(F.col(_BLK).isNotNull()) if few_blocks else inner
+    heads = split.where(F.col("__first_in_block")).select(*keys, _BLK, F.col(value).alias("__head"))
     by_block = Window.partitionBy(*keys).orderBy(_BLK)
     heads = heads.withColumns({"__next_head": F.lead("__head").over(by_block), "__more": F.lead(F.lit(True)).over(by_block)})
     heads = heads.where(F.col("__more")).select(
         *[F.col(k).alias(f"__h_{k}") for k in keys], F.col(_BLK).alias("__h_blk"), "__next_head")
     cond = [inner[k] == heads[f"__h_{k}"] for k in keys] + [inner[_BLK] == heads["__h_blk"]]
-    joined = inner.join(heads, cond, "left")
+    joined = inner.join(F.broadcast(heads) if few_blocks else heads, cond, "left")
     nxt = F.when(F.col("__has_next").isNotNull(), F.col("__next_in_block")).otherwise(F.col("__next_head"))
     return joined.withColumn(into, nxt).drop(*[f"__h_{k}" for k in keys], "__h_blk", "__next_head",
                                              "__has_next", "__next_in_block", "__first_in_block", _BLK)
@@ -83,6 +86,12 @@ def history_rows(changes: DataFrame) -> DataFrame:
     return drop_preimages(changes)
 
 
+def _copy_order(changes: DataFrame) -> list[Column]:
+    """Which of several rows for one change counts: the first in this order."""
+    synced = [F.col("_fivetran_synced").desc()] if "_fivetran_synced" in changes.columns else []
+    return [F.col(CHANGE_TYPE).desc(), *synced]
+
+
 def change_sequence(changes: DataFrame, keys: Sequence[str], deletes: Column,
                     version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -96,9 +105,7 @@ def change_sequence(changes: DataFrame, keys: Sequence[str], deletes: Column,
     # change type breaking the rare tie between an insert and a post-image. The window runs inside the
     # (key, block) partitioning, so the copies are dropped without a shuffle of their own.
     blocked = _blocked(rows, keys, version, block_size)
-    copy_order = [F.col(CHANGE_TYPE).desc()] + ([F.col("_fivetran_synced").desc()]
-                                                if "_fivetran_synced" in blocked.columns else [])
-    one = Window.partitionBy(*keys, _BLK, version, _TB).orderBy(*copy_order)
+    one = Window.partitionBy(*keys, _BLK, version, _TB).orderBy(*_copy_order(blocked))
     blocked = blocked.withColumn("__copy", F.row_number().over(one)).where(F.col("__copy") == 1).drop("__copy")
     return _next_in_blocks(blocked, keys, version, _TB, time, END_AT)
 
@@ -147,23 +154,76 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
                      block_size: int = DEFAULT_BLOCK) -> tuple[DataFrame, DataFrame, int]:
     """Fold one batch of changes into a history.
 
-    ``log`` holds every change row applied so far (deletes included), so the versions of each key the batch
-    touches are rebuilt from all of its changes, in version order, whatever the order batches arrive in; a
-    delete that arrives before its insert still closes the right version. Keys the batch does not touch keep
-    their rows. A rebuilt version that existed before keeps its ``sk``; new versions get numbers above
-    ``high_water``. Returns the new history, the new log and the new high-water mark. Callers materialize
-    history and log between batches to cut lineage.
+    ``log`` holds every change applied so far (deletes included) with its ``sk`` and ``__END_AT``, so a change finds its
+    place among its key's others whatever the order batches arrive in; a delete that arrives before its insert still
+    closes the right version. Only the batch's changes and those right before them get a new end, and a version that
+    existed before keeps its ``sk``; new ones get numbers above ``high_water``. Returns the new history, which is the log
+    without deletes, the new log and the new high-water mark. Callers materialize the log between batches to cut lineage.
+
+    ``history`` is needed only with a log of plain changes: it then tells the numbers of their versions.
+
+    Rows are shuffled once, by ranges of the keys, and come out in that order. Only keys with more than ``block_size``
+    changes are split into version blocks.
     """
     keys = list(keys)
-    batch_rows = history_rows(batch)
-    full_log = batch_rows if log is None else log.unionByName(batch_rows)
-    touched = batch_rows.select(*keys).dropDuplicates()
-    touched_log = full_log.join(touched, keys, "left_semi")
-    rebuilt = build_versions(touched_log, keys, deletes, version, time, except_columns, block_size)
-    new_history, issued = carry_surrogates(rebuilt, history, keys, high_water)
-    if history is not None:
-        new_history = history.join(touched, keys, "left_anti").select(*new_history.columns).unionByName(new_history)
-    return new_history, full_log, issued
+    rows = history_rows(batch).withColumn(SK, F.lit(None).cast("bigint"))
+    if log is not None and SK not in log.columns:
+        rows, log = _with_surrogates(history_rows(log), history, keys, version).unionByName(rows), None
+    rows, issued = issue_numbers(rows, high_water, SK)
+    rows = rows.withColumns({END_AT: F.lit(None).cast(rows.schema[time].dataType), _NEW: F.lit(True)})
+    if log is not None:
+        rows = log.withColumn(_NEW, F.lit(False)).unionByName(rows)
+    log = _close_changed(rows, keys, deletes, version, time, block_size)
+    return opened_versions(log, deletes, version, time, except_columns), log, issued
+
+
+def opened_versions(log: DataFrame, deletes: Column, version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
+                    except_columns: Sequence[str] = FEED_CONTROL_COLUMNS) -> DataFrame:
+    """The history that a log of ``scd2_apply_batch`` holds: its changes that opened a version."""
+    payload = [c for c in log.columns if c not in {*except_columns, version, time, SK, END_AT}]
+    return log.where(~F.coalesce(deletes, F.lit(False))).select(
+        SK, *payload, F.col(time).alias(START_AT), END_AT, F.col(version).alias(START_VERSION))
+
+
+def _with_surrogates(changes: DataFrame, history: DataFrame | None, keys: list[str], version: str) -> DataFrame:
+    if history is None:
+        return changes.withColumn(SK, F.lit(None).cast("bigint"))
+    known = history.select(*keys, F.col(START_VERSION).alias(version), SK)
+    return changes.join(known, [*keys, version], "left").select(*changes.columns, SK)
+
+
+def _split_hot(rows: DataFrame, keys: list[str], version: str, block_size: int) -> tuple[DataFrame, bool]:
+    """Place each key's rows together, those of keys with more than ``block_size`` rows by version block (NULL for others).
+
+    Also tells whether there are such keys; without any there is no block column. They are few: at most one in
+    ``block_size`` rows. Rows come out in order of the keys.
+    """
+    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_size).select(
+        *keys, F.lit(True).alias("__hot"))
+    found = hot.collect()
+    if not found:
+        return rows.repartitionByRange(*keys), False
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    block = F.when(F.col("__hot"), F.expr(f"`{version}` div {int(block_size)}"))
+    return rows.join(hot, keys, "left").withColumn(_BLK, block).drop("__hot").repartitionByRange(*keys, _BLK), True
+
+
+def _close_changed(rows: DataFrame, keys: list[str], deletes: Column, version: str, time: str, block_size: int) -> DataFrame:
+    """Each change once, with the end of those that are new or are followed by a new one worked out."""
+    rows, split = _split_hot(rows, keys, version, block_size)
+    rows = rows.withColumns({_TB: F.when(F.coalesce(deletes, F.lit(False)), 0).otherwise(1),
+                             "__change": F.struct(F.col(time).alias("at"), F.col(_NEW).alias("new"))})
+    first = Window.partitionBy(*keys, *([_BLK] if split else []), version, _TB).orderBy(*_copy_order(rows))
+    copies = first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (rows.withColumns({"__copy": F.row_number().over(first), "__sk": F.min(SK).over(copies)})
+            .where(F.col("__copy") == 1).withColumn(SK, F.col("__sk")).drop("__copy", "__sk"))
+    if split:
+        rows = _next_in_blocks(rows, keys, version, _TB, "__change", "__next", few_blocks=True)
+    else:
+        rows = rows.withColumn("__next", F.lead("__change").over(Window.partitionBy(*keys).orderBy(version, _TB)))
+    changed = F.col(_NEW) | F.coalesce(F.col("__next.new"), F.lit(False))
+    return rows.withColumn(END_AT, F.when(changed, F.col("__next.at")).otherwise(F.col(END_AT))).drop(
+        _TB, _NEW, "__change", "__next")
 
 
 def _one_per_version(blocked: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -209,10 +269,12 @@ def with_validity(changes: DataFrame, keys: Sequence[str], version: str = COMMIT
 def number_versions(history: DataFrame, keys: Sequence[str], into: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``into``: 1, 2, ... for the versions of each key in the order in which they were opened."""
     keys = list(keys)
-    rows = _blocked(history, keys, START_VERSION, block_size)
-    blocks = rows.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("__n"))
+    rows, split = _split_hot(history, keys, START_VERSION, block_size)
+    if not split:
+        return rows.withColumn(into, F.row_number().over(Window.partitionBy(*keys).orderBy(START_VERSION)))
+    blocks = rows.where(F.col(_BLK).isNotNull()).groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.sum("__n").over(earlier)).where("__before IS NOT NULL").drop("__n")
     place = F.row_number().over(Window.partitionBy(*keys, _BLK).orderBy(START_VERSION))
-    return (rows.withColumn("__place", place).join(blocks, [*keys, _BLK], "left")
+    return (rows.withColumn("__place", place).join(F.broadcast(blocks), [*keys, _BLK], "left")
             .withColumn(into, (F.col("__place") + F.coalesce("__before", F.lit(0))).cast("int")).drop(_BLK, "__place", "__before"))

@@ -1,7 +1,8 @@
-"""A type-2 history that outlives a run, kept by key bucket together with the changes it was built from.
+"""A type-2 history that outlives a run, kept by key bucket.
 
-Closed intervals alone cannot place a change that arrives late, so every change is logged. A batch touches the buckets
-that its keys fall into: only their part of the log is read and only their part of the history is written again.
+Closed intervals alone cannot place a change that arrives late, so deletes are stored too: one row per change, with the
+end of the version that it opened. A batch touches the buckets that its keys fall into, and only they are read and
+written again, with a single shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.flags import COMMIT_VERSION, FEED_CONTROL_COLUMNS
-from strata.operators.history import history_rows, scd2_apply_batch
-from strata.streaming.sink import HighWaterMark, TenantVersionedTable, VersionedTable
+from strata.operators.history import history_rows, opened_versions, scd2_apply_batch
+from strata.streaming.sink import HighWaterMark, TenantVersionedTable
 
 _BUCKET = "__bucket"
 
@@ -30,40 +31,31 @@ class HistoryTable:
         self.keys, self.deletes, self.except_columns = list(keys), deletes, except_columns
         self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
         self.history = TenantVersionedTable(spark, f"{root}/history", _BUCKET)
-        self.log = VersionedTable(spark, f"{root}/log")
         self.issued = HighWaterMark(spark, f"{root}/issued")
 
-    def read(self) -> DataFrame | None:
-        found = self.history.read()
-        return None if found is None else found.drop(_BUCKET)
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The versions after all batches, or after those numbered below ``before``."""
+        found = self.history.read(before)
+        return None if found is None else opened_versions(found.drop(_BUCKET), self.deletes, except_columns=self.except_columns)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Fold in a batch. The log and the high-water mark are written first, so a crash loses nothing."""
+        """Fold in a batch. The high-water mark is written first, so a crash gives no number twice."""
         if self.history.has(number):
             return
-        touched = sorted(r[0] for r in history_rows(batch).select(self.bucket).distinct().collect())
+        rows = history_rows(batch).withColumn(_BUCKET, self.bucket)
+        touched = sorted(r[0] for r in rows.select(_BUCKET).distinct().collect())
         if not touched:
             return
-        parts = [self.log.path(v) for v in self.log.versions() if v < number]
-        log = None
-        if parts:
-            log = batch.sparkSession.read.option("mergeSchema", "true").parquet(*parts)
-            log = log.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
-        current = self.history.read(before=number, tenants=touched)
-        history, _, issued = scd2_apply_batch(None if current is None else current.drop(_BUCKET), log, batch, self.keys,
+        # the bucket leads the key, so the rows come out in order of buckets, as they are stored
+        _, changes, issued = scd2_apply_batch(None, self.history.read(number, touched), rows, [_BUCKET, *self.keys],
                                               self.deletes, self.issued.read(number), except_columns=self.except_columns)
-        # in order of buckets, so that a later read skips the row groups of others
-        self.log.write(history_rows(batch).withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
-                       .sortWithinPartitions(_BUCKET), number)
         self.issued.write(issued, number)
-        self.history.write(history.withColumn(_BUCKET, self.bucket), number, touched)
+        self.history.write(changes, number, touched, in_order=True)
 
     def last_version(self) -> int:
         """The highest commit version applied so far, deletes included; -1 for an empty table."""
-        parts = [self.log.path(v) for v in self.log.versions()]
-        if not parts:
-            return -1
-        return self.log.spark.read.parquet(*parts).agg(F.max(COMMIT_VERSION)).first()[0]
+        found = self.history.read()
+        return -1 if found is None else found.agg(F.max(COMMIT_VERSION)).first()[0]
 
     def next_number(self) -> int:
         return max(self.history.versions(), default=-1) + 1

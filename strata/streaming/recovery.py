@@ -21,7 +21,7 @@ from strata.operators.history import END_AT
 from strata.operators.replicate import BRONZE_STAMP, apply_changes, resync
 from strata.sources.feeds import read_feed_stream, snapshot_as_feed
 from strata.streaming.history import HistoryTable
-from strata.streaming.sink import BASE_VERSION, TenantVersionedTable, VersionedTable
+from strata.streaming.sink import BASE_VERSION, TenantVersionedTable, VersionedTable, materialize
 from strata.streaming.streams import Table, replicate_stream, run_available
 
 RELOAD_MARKERS = ("FileNotFoundException", "does not exist", "PATH_NOT_FOUND")
@@ -96,13 +96,14 @@ def history_through_reload(spark: SparkSession, feed_path: str, schema: T.Struct
     number, version = marks.read().first()
     if not marks.has(1):
         live = snapshot if flag is None else snapshot.where(~soft_deleted(flag))
-        before = history.history.read(before=number)
+        before = history.read(before=number)
         known = spark.createDataFrame([], schema) if before is None else before.where(F.col(END_AT).isNull()).join(
             snapshot.select(tenant_column).distinct(), tenant_column, "left_semi")
         found = diff(known, live.dropDuplicates(list(keys)), keys, columns).withColumns(
             {COMMIT_TIMESTAMP: reload, COMMIT_VERSION: F.lit(version)})
-        history.apply(found.select(*[(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                                     for f in schema.fields]), number)
+        found = found.select(*[(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in schema.fields])
+        history.apply(materialize(found, f"{root}/reload-changes"), number)
         if on_snapshot_applied is not None:
             on_snapshot_applied()
         marks.write(marks.read(), 1)

@@ -15,6 +15,7 @@ from strata.functions.flags import deleting
 from strata.operators.asof import valid_versions
 from strata.operators.history import (
     build_versions,
+    number_versions,
     scd2,
     scd2_apply_batch,
     with_next,
@@ -76,6 +77,25 @@ def test_incremental_keeps_surrogates_and_equals_one_shot(spark):
     assert intervals(late) == intervals(h2)
 
 
+def test_a_batch_moves_and_numbers_known_changes_at_most_once(spark, tmp_path):
+    df = spark.createDataFrame(GOLDEN, FEED)
+    _, log, high = scd2_apply_batch(None, None, df.where("_commit_version < 4"), ["k"], deleting(), 0)
+    log.write.parquet(str(tmp_path / "log"))
+    _, log, issued = scd2_apply_batch(None, spark.read.parquet(str(tmp_path / "log")), df.where("_commit_version = 4"), ["k"],
+                                      deleting(), high)
+    assert issued == high + 1
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(k#") == 1 and "hashpartitioning(k#" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("block_size", [4, 1 << 16])
+def test_version_numbers_do_not_depend_on_blocks(spark, block_size):
+    rows = [(k, v) for k in range(5) for v in range(k, 12 * k, k + 1)]
+    found = number_versions(spark.createDataFrame(rows, "k int, __START_VERSION long"), ["k"], "n", block_size)
+    want = [(k, v, 1 + sum(j == k and w < v for j, w in rows)) for k, v in rows]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_blocked_next_equals_plain_lead_with_a_hot_key(spark):
     rnd = random.Random(7)
     rows = []
