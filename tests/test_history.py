@@ -16,6 +16,7 @@ from strata.operators.asof import valid_versions
 from strata.operators.history import (
     build_versions,
     number_versions,
+    opened_versions,
     scd2,
     scd2_apply_batch,
     with_next,
@@ -88,6 +89,26 @@ def test_a_batch_moves_and_numbers_known_changes_at_most_once(spark, tmp_path):
     assert plan.count("rangepartitioning(k#") == 1 and "hashpartitioning(k#" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("block_size", [4, 1 << 16])
+def test_late_batches_with_copies_and_hot_keys_equal_one_shot(spark, tmp_path, block_size):
+    rng = random.Random(3)
+    kinds = ["insert", "update_postimage", "update_postimage", "delete"]
+    rows = [(k, f"{k}.{v}", 0, rng.choice(kinds), v, t(rng.randint(1, 28))) for k in range(6) for v in range(1, 3 + 4 * k)]
+    mixed = rng.sample(rows, len(rows))
+    log, high, known = None, 0, {}
+    for i, batch in enumerate([mixed[::3], mixed[1::3] + mixed[:6], mixed[2::3]]):
+        _, log, high = scd2_apply_batch(None, log, spark.createDataFrame(batch, FEED), ["k"], deleting(), high, block_size=block_size)
+        log.write.parquet(str(tmp_path / str(i)))
+        log = spark.read.parquet(str(tmp_path / str(i)))
+        versions = opened_versions(log, deleting())
+        numbers = {(r.k, r["__START_VERSION"]): r.sk for r in versions.collect()}
+        assert known.items() <= numbers.items() and len(set(numbers.values())) == len(numbers)
+        known = numbers
+    columns = ["k", "v", "__START_AT", "__END_AT", "__START_VERSION"]
+    once = scd2(spark.createDataFrame(rows, FEED), ["k"], deleting())
+    assert sorted(map(str, versions.select(columns).collect())) == sorted(map(str, once.select(columns).collect()))
+
+
 @pytest.mark.parametrize("block_size", [4, 1 << 16])
 def test_version_numbers_do_not_depend_on_blocks(spark, block_size):
     rows = [(k, v) for k in range(5) for v in range(k, 12 * k, k + 1)]
