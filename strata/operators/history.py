@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.functions.flags import (
@@ -36,10 +36,12 @@ START_VERSION = "__START_VERSION"
 SK = "sk"
 
 DEFAULT_BLOCK = 1 << 16
+ROWS_PER_TASK = 100_000
 _BLK = "__blk"
 _TB = "__tb"
 _DEL = "__deleting"
 _NEW = "__new"
+_CHANGED = "__changed"
 
 
 def _blocked(df: DataFrame, keys: Sequence[str], version: str, block_size: int) -> DataFrame:
@@ -151,7 +153,7 @@ def carry_surrogates(versions: DataFrame, previous: DataFrame | None, keys: Sequ
 def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: DataFrame, keys: Sequence[str],
                      deletes: Column, high_water: int, version: str = COMMIT_VERSION,
                      time: str = COMMIT_TIMESTAMP, except_columns: Sequence[str] = FEED_CONTROL_COLUMNS,
-                     block_size: int = DEFAULT_BLOCK) -> tuple[DataFrame, DataFrame, int]:
+                     block_size: int = DEFAULT_BLOCK, changed_only: bool = False) -> tuple[DataFrame, DataFrame, int]:
     """Fold one batch of changes into a history.
 
     ``log`` holds every change applied so far (deletes included) with its ``sk`` and ``__END_AT``, so a change finds its
@@ -162,6 +164,9 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
 
     ``history`` is needed only with a log of plain changes: it then tells the numbers of their versions.
 
+    With ``changed_only`` the new log holds only what the batch changed: its own changes, marked in ``__new``, and earlier
+    ones that got another end. ``log`` may then lack columns that place no change, and the earlier ones come without them.
+
     Rows are shuffled once, by ranges of the keys, and come out in that order. Only keys with more than ``block_size``
     changes are split into version blocks.
     """
@@ -172,15 +177,16 @@ def scd2_apply_batch(history: DataFrame | None, log: DataFrame | None, batch: Da
     rows, issued = issue_numbers(rows, high_water, SK)
     rows = rows.withColumns({END_AT: F.lit(None).cast(rows.schema[time].dataType), _NEW: F.lit(True)})
     if log is not None:
-        rows = log.withColumn(_NEW, F.lit(False)).unionByName(rows)
+        rows = rows.unionByName(log.withColumn(_NEW, F.lit(False)), allowMissingColumns=changed_only)
     log = _close_changed(rows, keys, deletes, version, time, block_size)
+    log = log.where(F.col(_CHANGED)).drop(_CHANGED) if changed_only else log.drop(_CHANGED, _NEW)
     return opened_versions(log, deletes, version, time, except_columns), log, issued
 
 
 def opened_versions(log: DataFrame, deletes: Column, version: str = COMMIT_VERSION, time: str = COMMIT_TIMESTAMP,
                     except_columns: Sequence[str] = FEED_CONTROL_COLUMNS) -> DataFrame:
     """The history that a log of ``scd2_apply_batch`` holds: its changes that opened a version."""
-    payload = [c for c in log.columns if c not in {*except_columns, version, time, SK, END_AT}]
+    payload = [c for c in log.columns if c not in {*except_columns, version, time, SK, END_AT, _NEW}]
     return log.where(~F.coalesce(deletes, F.lit(False))).select(
         SK, *payload, F.col(time).alias(START_AT), END_AT, F.col(version).alias(START_VERSION))
 
@@ -192,24 +198,31 @@ def _with_surrogates(changes: DataFrame, history: DataFrame | None, keys: list[s
     return changes.join(known, [*keys, version], "left").select(*changes.columns, SK)
 
 
+def partitions_for(rows: int) -> int:
+    """How many partitions keep the sorts of a task in memory, however many rows there are."""
+    return rows // ROWS_PER_TASK + 1
+
+
 def _split_hot(rows: DataFrame, keys: list[str], version: str, block_size: int) -> tuple[DataFrame, bool]:
     """Place each key's rows together, those of keys with more than ``block_size`` rows by version block (NULL for others).
 
     Also tells whether there are such keys; without any there is no block column. They are few: at most one in
-    ``block_size`` rows. Rows come out in order of the keys.
+    ``block_size`` rows. Rows come out in order of the keys, in as many partitions as ``partitions_for`` gives.
     """
-    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_size).select(
+    seen = Observation()
+    hot = rows.select(*keys).observe(seen, F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_size).select(
         *keys, F.lit(True).alias("__hot"))
     found = hot.collect()
+    parts = partitions_for(seen.get["n"])
     if not found:
-        return rows.repartitionByRange(*keys), False
+        return rows.repartitionByRange(parts, *keys), False
     hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
     block = F.when(F.col("__hot"), F.expr(f"`{version}` div {int(block_size)}"))
-    return rows.join(hot, keys, "left").withColumn(_BLK, block).drop("__hot").repartitionByRange(*keys, _BLK), True
+    return rows.join(hot, keys, "left").withColumn(_BLK, block).drop("__hot").repartitionByRange(parts, *keys, _BLK), True
 
 
 def _close_changed(rows: DataFrame, keys: list[str], deletes: Column, version: str, time: str, block_size: int) -> DataFrame:
-    """Each change once, with the end of those that are new or are followed by a new one worked out."""
+    """Each change once, with the end of those that are new or are followed by a new one (``__changed``) worked out."""
     rows, split = _split_hot(rows, keys, version, block_size)
     rows = rows.withColumns({_TB: F.when(F.coalesce(deletes, F.lit(False)), 0).otherwise(1),
                              "__change": F.struct(F.col(time).alias("at"), F.col(_NEW).alias("new"))})
@@ -222,8 +235,8 @@ def _close_changed(rows: DataFrame, keys: list[str], deletes: Column, version: s
     else:
         rows = rows.withColumn("__next", F.lead("__change").over(Window.partitionBy(*keys).orderBy(version, _TB)))
     changed = F.col(_NEW) | F.coalesce(F.col("__next.new"), F.lit(False))
-    return rows.withColumn(END_AT, F.when(changed, F.col("__next.at")).otherwise(F.col(END_AT))).drop(
-        _TB, _NEW, "__change", "__next")
+    return rows.withColumns({END_AT: F.when(changed, F.col("__next.at")).otherwise(F.col(END_AT)), _CHANGED: changed}).drop(
+        _TB, "__change", "__next")
 
 
 def _one_per_version(blocked: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

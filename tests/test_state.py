@@ -180,6 +180,24 @@ def test_a_history_batch_rewrites_only_its_buckets(spark, tmp_path, schema):
     assert history.read().select("sk").distinct().count() == 32
 
 
+@pytest.mark.parametrize("most_parts", [2, 16])
+def test_a_history_batch_writes_only_its_changes_and_new_ends(spark, tmp_path, schema, most_parts):
+    """Late changes, deletes and copies included; after ``most_parts`` batches the buckets are written anew."""
+    rows = [change("A", f"k{i}", f"{v}", "delete" if (i + v) % 5 == 0 else "update_postimage", v) for i in range(12) for v in range(1, 8)]
+    history = HistoryTable(spark, str(tmp_path), KEYS, deleting(), buckets=2, most_parts=most_parts)
+    known = {}
+    for number, versions in enumerate([(6, 7), (1,), (4, 1), (5,), (2, 3)]):
+        history.apply(spark.createDataFrame([r for r in rows if r[5] in versions], schema), number)
+        found = {(r.k, r["__START_VERSION"]): r.sk for r in history.read().collect()}
+        assert known.items() <= found.items() and len(set(found.values())) == len(found)
+        known = found
+        stored = spark.read.parquet(f"{tmp_path}/history/data/v={number:012d}")
+        if number < most_parts:
+            assert stored.where("__rest IS NOT NULL").count() <= 12 * len(versions) and stored.count() <= 2 * 12 * len(versions)
+    columns = ["k", "v", "__START_AT", "__END_AT", "__START_VERSION"]
+    assert values(history.read(), *columns) == values(scd2(spark.createDataFrame(rows, schema), KEYS, deleting()), *columns)
+
+
 def test_the_party_dimension_keeps_its_keys_as_the_feed_grows(spark, tmp_path, sf001):
     changes = read_table(spark, sf001, "party_changes")
     half = changes.approxQuantile("_commit_version", [0.5], 0.1)[0]
