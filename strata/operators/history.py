@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.flags import (
@@ -200,7 +200,7 @@ def _with_surrogates(changes: DataFrame, history: DataFrame | None, keys: list[s
 
 def partitions_for(rows: int) -> int:
     """How many partitions keep the sorts of a task in memory, however many rows there are."""
-    return rows // ROWS_PER_TASK + 1
+    return max(2, rows // ROWS_PER_TASK + 1)
 
 
 def _split_hot(rows: DataFrame, keys: list[str], version: str, block_size: int) -> tuple[DataFrame, bool]:
@@ -209,14 +209,15 @@ def _split_hot(rows: DataFrame, keys: list[str], version: str, block_size: int)
     Also tells whether there are such keys; without any there is no block column. They are few: at most one in
     ``block_size`` rows. Rows come out in order of the keys, in as many partitions as ``partitions_for`` gives.
     """
-    seen = Observation()
-    hot = rows.select(*keys).observe(seen, F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_size).select(
-        *keys, F.lit(True).alias("__hot"))
-    found = hot.collect()
-    parts = partitions_for(seen.get["n"])
-    if not found:
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot_key = F.when(F.col("__n") > block_size, F.struct(*keys)).alias("key")  # NULL stands for all other keys
+    found = counts.groupBy(hot_key).agg(F.sum("__n").alias("n")).collect()
+    parts = partitions_for(sum(r["n"] for r in found))
+    hot = [(*r["key"], True) for r in found if r["key"] is not None]
+    if not hot:
         return rows.repartitionByRange(parts, *keys), False
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    schema = rows.select(*keys, F.lit(True).alias("__hot")).schema
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot, schema))
     block = F.when(F.col("__hot"), F.expr(f"`{version}` div {int(block_size)}"))
     return rows.join(hot, keys, "left").withColumn(_BLK, block).drop("__hot").repartitionByRange(parts, *keys, _BLK), True
 
